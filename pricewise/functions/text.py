@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Ship this module's code with the UDF, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,7 +29,7 @@ def fold_text(value: str | None) -> str | None:
     return unicodedata.normalize("NFC", unicodedata.normalize("NFC", value).strip().lower())
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def fold_spelling(values: pd.Series) -> pd.Series:
     return values.map(fold_text, na_action="ignore")
 
