@@ -44,9 +44,15 @@ def rule_counts(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
 
 
 def approx_cardinality(df: DataFrame, features: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """(feature, slot, approx_distinct): HyperLogLog++ sketches, merged across tasks, one pass."""
-    wide = df.agg(*[F.approx_count_distinct(f, rsd).alias(f"_c{i}") for i, f in enumerate(features)])
-    out = _unpivot_row(wide, [({"feature": f, "slot": i}, f"_c{i}") for i, f in enumerate(features)],
-                       "approx_distinct")
-    return out.select("feature", F.col("slot").cast("int").alias("slot"),
-                      F.col("approx_distinct").cast("bigint").alias("approx_distinct"))
+    """(feature, slot, approx_distinct): one HyperLogLog++ sketch per feature, merged across tasks.
+
+    The features are unpivoted into (feature, value) pairs and grouped by feature, so each
+    group carries a single sketch buffer; 32 sketches side by side in one wide aggregation
+    buffer are an order of magnitude slower.
+    """
+    pairs = F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(i).alias("slot"),
+                                        F.col(f).cast("double").alias("value"))
+                               for i, f in enumerate(features)]))
+    return (df.select(pairs).groupBy("feature", "slot")
+            .agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"))
+            .select("feature", F.col("slot").cast("int").alias("slot"), "approx_distinct"))

@@ -97,8 +97,8 @@ def rmse_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
     by_spelling = (scored.groupBy("run_id", NEIGHBORHOOD)
                    .agg(F.count(F.lit(1)).alias("n"),
                         F.sum(squared_error("SalePrice", ev.TRUTH)).alias("sse")))
-    folded = by_spelling.withColumn("neighborhood", fold_spelling(F.col(NEIGHBORHOOD)))
-    return (folded.groupBy("run_id", "neighborhood")
+    folded = by_spelling.withColumn("_folded", fold_spelling(F.col(NEIGHBORHOOD)))
+    return (folded.groupBy("run_id", F.col("_folded").alias("neighborhood"))
             .agg(F.sum("n").cast("bigint").alias("n"), F.sum("sse").alias("_sse"))
             .select("run_id", "neighborhood", "n", F.sqrt(F.col("_sse") / F.col("n")).alias("rmse")))
 

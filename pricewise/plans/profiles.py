@@ -159,8 +159,8 @@ def price_stats_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("homes"), F.count("SalePrice").alias("priced"),
                 F.min("SalePrice").alias("min_price"), F.max("SalePrice").alias("max_price"),
                 F.sum(F.col("SalePrice").cast("bigint")).alias("total")))
-    folded = raw.withColumn("neighborhood", fold_spelling(F.col(NEIGHBORHOOD)))
-    return (folded.groupBy("neighborhood")
+    folded = raw.withColumn("_folded", fold_spelling(F.col(NEIGHBORHOOD)))
+    return (folded.groupBy(F.col("_folded").alias("neighborhood"))
             .agg(F.sum("homes").cast("bigint").alias("homes"), F.sum("priced").cast("bigint").alias("priced"),
                  F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"),
                  F.sum("total").alias("_total"))
@@ -184,9 +184,9 @@ def approx_price_quantiles_by_neighborhood(spark: SparkSession, root: str,
     """
     cur = (latest_rows(table(spark, root, SOLD), "Id", LOADED_AT, [NEIGHBORHOOD, "SalePrice"])
            .where(F.col("SalePrice").isNotNull()))
-    named = cur.join(spelling_map(cur, NEIGHBORHOOD, "neighborhood"), on=NEIGHBORHOOD, how="left")
+    named = cur.join(spelling_map(cur, NEIGHBORHOOD, "_folded"), on=NEIGHBORHOOD, how="left")
     q = F.percentile_approx("SalePrice", [0.25, 0.5, 0.75], accuracy)
-    return (named.groupBy("neighborhood").agg(F.count(F.lit(1)).alias("homes"), q.alias("_q"))
+    return (named.groupBy(F.col("_folded").alias("neighborhood")).agg(F.count(F.lit(1)).alias("homes"), q.alias("_q"))
             .select("neighborhood", "homes", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("median"),
                     F.col("_q")[2].alias("p75")))
 

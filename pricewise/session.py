@@ -12,7 +12,8 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def spark_session(master: str | None = None, app_name: str = "pricewise",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None,
+                  extra: dict | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings these jobs are tuned for.
 
     AQE re-plans joins and coalesces shuffle partitions at runtime, splits skewed join
@@ -31,9 +32,12 @@ def spark_session(master: str | None = None, app_name: str = "pricewise",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
