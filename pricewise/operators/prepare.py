@@ -42,7 +42,7 @@ def prepared_rows(df: DataFrame, spec: TableSpec, labeled: bool = True,
     return out
 
 
-def feature_means(df: DataFrame, features: Sequence[str]) -> DataFrame:
+def feature_means(df: DataFrame, features: Sequence[str], slots: Sequence[int | None] | None = None) -> DataFrame:
     """Per feature: slot, mean of non-null values (not truncated) and null count, in one pass.
 
     A single aggregation computes every feature's exact sum and count, so the table is read
@@ -55,10 +55,11 @@ def feature_means(df: DataFrame, features: Sequence[str]) -> DataFrame:
             F.raise_error(F.lit(f"cannot learn a mean for all-null column: {f}")).cast("double"))
         aggs += [mean.alias(f"m__{f}"), F.count_if(F.col(f).isNull()).alias(f"n__{f}")]
     wide = df.agg(*aggs)
+    slots = list(slots) if slots is not None else list(range(len(features)))
     stacked = F.inline(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.lit(i).alias("slot"),
+        F.struct(F.lit(f).alias("feature"), F.lit(s).cast("int").alias("slot"),
                  F.col(f"m__{f}").alias("mean"), F.col(f"n__{f}").alias("nulls"))
-        for i, f in enumerate(features)]))
+        for f, s in zip(features, slots)]))
     return wide.select(stacked)
 
 
@@ -113,17 +114,19 @@ def split(df: DataFrame, seed: int = 42, fraction: float = 0.2,
     return df.where(~flag), df.where(flag)
 
 
-def categorical_values(df: DataFrame, features: Sequence[str], max_categories: int = 20) -> DataFrame:
+def categorical_values(df: DataFrame, features: Sequence[str], max_categories: int = 20,
+                       slots: Sequence[int | None] | None = None) -> DataFrame:
     """For features with at most ``max_categories`` distinct values: each value's category.
 
     Output: feature, slot, value (double), category (0-based rank in ascending order).  The
     features are unpivoted into (feature, value) pairs and de-duplicated with a map-side
     combine, so only distinct pairs are shuffled; the ranking runs over that small table.
     """
+    slots = list(slots) if slots is not None else list(range(len(features)))
     pairs = F.inline(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.lit(i).alias("slot"),
+        F.struct(F.lit(f).alias("feature"), F.lit(s).cast("int").alias("slot"),
                  F.col(f).cast("double").alias("value"))
-        for i, f in enumerate(features)]))
+        for f, s in zip(features, slots)]))
     distinct = df.select(pairs).distinct()
     few = (distinct.groupBy("feature").agg(F.count(F.lit(1)).alias("_k"))
            .where(F.col("_k") <= max_categories).select("feature"))

@@ -43,16 +43,18 @@ def rule_counts(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     return _unpivot_row(wide, [({"rule": name}, f"_r{i}") for i, name in enumerate(rules)], "rows")
 
 
-def approx_cardinality(df: DataFrame, features: Sequence[str], rsd: float = 0.01) -> DataFrame:
+def approx_cardinality(df: DataFrame, features: Sequence[str], rsd: float = 0.01,
+                       slots: Sequence[int | None] | None = None) -> DataFrame:
     """(feature, slot, approx_distinct): one HyperLogLog++ sketch per feature, merged across tasks.
 
     The features are unpivoted into (feature, value) pairs and grouped by feature, so each
     group carries a single sketch buffer; 32 sketches side by side in one wide aggregation
     buffer are an order of magnitude slower.
     """
-    pairs = F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(i).alias("slot"),
+    slots = list(slots) if slots is not None else list(range(len(features)))
+    pairs = F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(s).cast("int").alias("slot"),
                                         F.col(f).cast("double").alias("value"))
-                               for i, f in enumerate(features)]))
+                               for f, s in zip(features, slots)]))
     return (df.select(pairs).groupBy("feature", "slot")
             .agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"))
             .select("feature", F.col("slot").cast("int").alias("slot"), "approx_distinct"))

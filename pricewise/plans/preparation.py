@@ -56,12 +56,13 @@ PREPARE_SCORING_ROWS_SQL = f"SELECT COALESCE(Id, 0) AS Id, {_FILLED} FROM unsold
 def mean_fill_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Per feature: the training mean used for mean fill, and its null count."""
     spec = catalog_spec(spark, root)
-    stats = prep.feature_means(table(spark, root, SOLD), spec.features)
+    stats = prep.feature_means(table(spark, root, SOLD), spec.features, spec.slots)
     return stats.select("feature", F.col("slot").cast("int").alias("slot"), "mean", "nulls")
 
 
+_SLOT = "(SELECT feature_slot FROM home_columns WHERE column_name = '{f}')"
 MEAN_FILL_STATISTICS_SQL = " UNION ALL ".join(
-    f"SELECT '{f}' AS feature, {i} AS slot, AVG({f})::DOUBLE AS mean, "
+    f"SELECT '{f}' AS feature, {_SLOT.format(f=f)} AS slot, AVG({f})::DOUBLE AS mean, "
     f"COUNT(*) FILTER (WHERE {f} IS NULL) AS nulls FROM sold_homes"
     for i, f in enumerate(HOME_FEATURES))
 
@@ -112,12 +113,13 @@ def index_categorical(spark: SparkSession, root: str) -> DataFrame:
     """Category index of every value of the features that have at most 20 distinct values."""
     spec = catalog_spec(spark, root)
     filled = prep.fill_constant(table(spark, root, SOLD).select(*spec.features), 0)
-    return prep.categorical_values(filled, spec.features, max_categories=20)
+    return prep.categorical_values(filled, spec.features, max_categories=20, slots=spec.slots)
 
 
 INDEX_CATEGORICAL_SQL = (
     "WITH pairs AS (" + " UNION ".join(
-        f"SELECT '{f}' AS feature, {i} AS slot, CAST(COALESCE({f}, 0) AS DOUBLE) AS value FROM sold_homes"
+        f"SELECT '{f}' AS feature, {_SLOT.format(f=f)} AS slot, CAST(COALESCE({f}, 0) AS DOUBLE) AS value "
+        "FROM sold_homes"
         for i, f in enumerate(HOME_FEATURES)) + "), "
     "few AS (SELECT feature FROM pairs GROUP BY feature HAVING COUNT(*) <= 20) "
     "SELECT feature, slot, value, CAST(DENSE_RANK() OVER (PARTITION BY feature ORDER BY value) - 1 AS INTEGER) "

@@ -194,4 +194,4 @@ def approx_price_quantiles_by_neighborhood(spark: SparkSession, root: str,
 def approx_feature_cardinality(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct values per model feature, to choose the categorical ones."""
     spec = catalog_spec(spark, root)
-    return profile.approx_cardinality(table(spark, root, SOLD), spec.features)
+    return profile.approx_cardinality(table(spark, root, SOLD), spec.features, slots=spec.slots)

@@ -21,8 +21,13 @@ class TableSpec:
     key: str
     label: str
     features: tuple[str, ...]
+    slots: tuple[int | None, ...] | None = None
 
     def __post_init__(self):
+        if self.slots is None:
+            object.__setattr__(self, "slots", tuple(range(len(self.features))))
+        if len(self.slots) != len(self.features):
+            raise ValueError("one slot per feature is required")
         names = [n for n, _ in self.columns]
         for name in (self.key, self.label, *self.features):
             if name not in names:
@@ -36,6 +41,10 @@ class TableSpec:
     def unlabeled_names(self) -> list[str]:
         return [n for n, _ in self.columns if n != self.label]
 
+    def feature_slots(self) -> list[tuple[str, int | None]]:
+        """(feature, declared slot) in vector order; a slot may be undeclared (None)."""
+        return list(zip(self.features, self.slots))
+
     def types(self) -> dict[str, str]:
         return dict(self.columns)
 
@@ -65,19 +74,19 @@ def spec_from_catalog(catalog: DataFrame) -> TableSpec:
     columns = tuple((r["column_name"], r["data_type"]) for r in rows)
     keys = [r["column_name"] for r in rows if r["role"] == "key"]
     labels = [r["column_name"] for r in rows if r["role"] == "label"]
-    feats = sorted((r["feature_slot"], r["column_name"]) for r in rows if r["role"] == "feature")
+    feats = sorted(((r["feature_slot"], r["position"], r["column_name"]) for r in rows if r["role"] == "feature"),
+                   key=lambda t: (t[0] is None, t[0] if t[0] is not None else 0, t[1]))
     if len(keys) != 1 or len(labels) != 1:
         raise ValueError("the catalog must name exactly one key and one label")
-    slots = [s for s, _ in feats]
-    if slots != list(range(len(slots))):
-        raise ValueError(f"feature slots must be 0..n-1, got {slots}")
+    # Vector order is slot order; a feature without a declared slot goes after the others
+    # (in source order), so the layout stays usable and the gap is visible in reports.
     return TableSpec(columns=columns, key=keys[0], label=labels[0],
-                     features=tuple(n for _, n in feats))
+                     features=tuple(n for _, _, n in feats), slots=tuple(s for s, _, _ in feats))
 
 
 def catalog_frame(spark, spec: TableSpec) -> DataFrame:
     """The catalog table of a spec, the inverse of :func:`spec_from_catalog`."""
-    slot = {f: i for i, f in enumerate(spec.features)}
+    slot = dict(spec.feature_slots())
     rows = []
     for pos, (name, dtype) in enumerate(spec.columns, start=1):
         role = ("key" if name == spec.key else "label" if name == spec.label

@@ -52,17 +52,24 @@ def normalized(rows, digits: int = 10):
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
 
 
-def sql_rows(root: str, sql: str):
+def sql_rows(root: str, sql: str, columns=None):
+    """Rows of ``sql``; with ``columns``, reordered to those names (case-insensitive)."""
     con = duck(root)
     try:
-        return con.execute(sql).fetchall()
+        cur = con.execute(sql)
+        names = [d[0].lower() for d in cur.description]
+        rows = cur.fetchall()
     finally:
         con.close()
+    if columns is None:
+        return rows
+    idx = [names.index(c.lower()) for c in columns]
+    return [tuple(r[i] for i in idx) for r in rows]
 
 
 def assert_same(df, root: str, sql: str, digits: int = 10):
     got = normalized([tuple(r) for r in df.collect()], digits)
-    want = normalized(sql_rows(root, sql), digits)
+    want = normalized(sql_rows(root, sql, df.columns), digits)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"{g} != {w}"
