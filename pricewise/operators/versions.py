@@ -11,18 +11,19 @@ def latest_rows(df: DataFrame, key: str | Sequence[str], order: str | Sequence[s
                 cols: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order`` value(s), carrying ``cols``.
 
-    Written as ``max_by`` over a struct, so the shuffle is a hash aggregation with a map-side
-    combine: repeated and superseded rows of a key collapse inside each task before any data
-    moves, and a hot key costs one buffer per task instead of one sorted run in one task (as a
-    ``row_number`` window would).  Rows that tie on the order columns must be copies.
+    Written as an aggregation with a map-side combine: repeated and superseded rows of a key
+    collapse inside each task before any data moves, and a hot key costs one buffer per task
+    instead of one sorted run in one task (as a ``row_number`` window would).  Rows that tie on
+    the order columns must be copies; then one ``max_by`` per column picks a consistent row,
+    and when every carried column is fixed-width (numbers, timestamps) the buffers are too, so
+    Spark plans a hash aggregation rather than a sort-based one.  A null value on the latest
+    row is kept (``max_by`` skips only null orderings).
     """
     keys = [key] if isinstance(key, str) else list(key)
     orders = [order] if isinstance(order, str) else list(order)
     cols = [c for c in (cols if cols is not None else df.columns) if c not in keys]
-    rank = orders[0] if len(orders) == 1 else F.struct(*orders)
-    packed = F.struct(*[F.col(c) for c in cols])
-    return (df.groupBy(*keys).agg(F.max_by(packed, rank).alias("_latest"))
-            .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in cols]))
+    rank = F.col(orders[0]) if len(orders) == 1 else F.struct(*orders)
+    return df.groupBy(*keys).agg(*[F.max_by(F.col(c), rank).alias(c) for c in cols])
 
 
 def content_versions(df: DataFrame, key: str, content: Sequence[str], loaded: str,
