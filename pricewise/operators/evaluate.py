@@ -90,6 +90,15 @@ def run_rmse(subs: DataFrame, truth: DataFrame, key: str = "Id", price: str = "S
                     F.when(F.col("scored") > 0, F.sqrt(F.col("sse") / F.col("scored"))).alias("rmse")))
 
 
+def preview(scored: DataFrame, key: str, n: int = 50, cols: Sequence[str] | None = None,
+            then: Sequence[str] = ()) -> DataFrame:
+    """The first ``n`` rows in key order (nulls last), then by ``then``: repeatable, unlike
+    an unordered ``show``.  Planned as a per-partition top-n merged once, not a full sort."""
+    order = [F.asc_nulls_last(c) for c in (key, *then)]
+    out = scored.orderBy(*order).limit(n)
+    return out.select(*cols) if cols else out
+
+
 def latest_run(subs: DataFrame, run: str = "run_id") -> str | None:
     """The greatest run id (run ids are UTC time stamps, so the latest)."""
     return subs.agg(F.max(run)).first()[0]

@@ -100,10 +100,21 @@ def training_rows(df: DataFrame, spec: TableSpec, fill_label: bool = True) -> Da
     return out.where(F.col(spec.label).isNotNull())
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give an input with fewer partitions than cores one partition per core.
+
+    MLlib's passes run one task per input partition, so a small table stored as one file
+    would train on one core.  Large inputs already have more splits than cores and are left
+    as they are (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def fit(train: DataFrame, spec: TableSpec, kind: str = "tree", fill: str = "zero",
         index: bool = False, seed: int = 42, **params) -> PipelineModel:
     """Fit the pipeline of :func:`build_pipeline` on raw training rows."""
-    return build_pipeline(spec, kind, fill, index, seed, **params).fit(train)
+    return build_pipeline(spec, kind, fill, index, seed, **params).fit(spread(train))
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def null_profile(df: DataFrame) -> DataFrame:
         F.struct(F.lit(c).alias("column"), F.lit(i + 1).alias("position"), F.col(f"_n{i}").alias("nulls"))
         for i, c in enumerate(cols)])))
     return out.select("column", F.col("position").cast("int").alias("position"), "nulls",
-                      (F.col("nulls") / F.col("_total")).cast("double").alias("share"))
+                      F.try_divide(F.col("nulls"), F.col("_total")).cast("double").alias("share"))
 
 
 def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -190,9 +190,7 @@ def preview_predictions(spark: SparkSession, root: str, run_id: str | None = Non
     """
     subs = _subs(spark, root)
     run_id = run_id or ev.latest_run(subs)
-    return (subs.where(F.col("run_id") == run_id)
-            .orderBy(F.asc_nulls_last("Id"), F.asc_nulls_last("SalePrice"))
-            .limit(n).select("Id", "SalePrice"))
+    return ev.preview(subs.where(F.col("run_id") == run_id), "Id", n, ["Id", "SalePrice"], then=["SalePrice"])
 
 
 PREVIEW_PREDICTIONS_SQL = (

@@ -131,23 +131,29 @@ def compare_models(spark: SparkSession, root: str, seed: int = 42,
     The training part is persisted while the three models fit, so it is read once.
     """
     spec, train, hold = _split_filled_raw(spark, root, seed)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = models.spread(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = {k: models.fit(train, spec, k, seed=seed) for k in kinds}
     finally:
         train.unpersist()
-    parts = [_holdout_rmse(models.score(m, hold), spec.label, "model", MODEL_NAMES.get(k, k))
-             for k, m in fitted.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # One pass over the holdout: each model appends its own prediction column, then the
+    # columns are unpivoted and the squared errors averaged per model.
+    scored = hold.select(spec.label, *spec.features)
+    names = []
+    for k, m in fitted.items():
+        name = MODEL_NAMES.get(k, k)
+        scored = models.score(m, scored).select(*scored.columns, F.col("prediction").alias(f"p__{name}"))
+        names.append(name)
+    long = scored.select(spec.label, F.inline(F.array(*[
+        F.struct(F.lit(nm).alias("model"), F.col(f"p__{nm}").alias("prediction")) for nm in names])))
+    err = F.col("prediction") - F.col(spec.label).cast("double")
+    return long.groupBy("model").agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
 def compare_fill_strategies(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Holdout RMSE of the tree with zero fill and with training-mean fill, on one split."""
     spec, train, hold = _split_filled_raw(spark, root, seed)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = models.spread(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = {fill: models.fit(train, spec, "tree", fill=fill, seed=seed) for fill in ("zero", "mean")}
     finally:

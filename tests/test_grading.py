@@ -38,3 +38,15 @@ def test_run_without_scored_rows(spark):
     assert (g.matched, g.missing, g.extra, g.rmse) == (0, 3, 1, None)
     e = run_rmse(subs, truth_prices(_outcomes(spark))).first()
     assert e.n == 0 and e.rmse is None
+
+
+def test_rmse_equals_the_stock_evaluator(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+    from pricewise.operators.evaluate import rmse
+    rows = [(float(i), float(i % 7) * 3.5 + (i % 3)) for i in range(200)]
+    df = spark.createDataFrame(rows, "label double, prediction double")
+    ours = rmse(df, "label").first().rmse
+    stock = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse").evaluate(df)
+    assert math.isclose(ours, stock, rel_tol=1e-12)
+    by = {r.g: r.n for r in rmse(df.withColumn("g", F.col("label") % 2), "label", by=["g"]).collect()}
+    assert by == {0.0: 100, 1.0: 100}
