@@ -206,7 +206,7 @@ def _mean_price(spark, root) -> float:
 
 
 def baseline_mean_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Every listing priced at the mean sold price: the reference point for every model."""
+    """Every listing priced at the mean sold price: the baseline every model must beat."""
     m = _mean_price(spark, root)
     return (table(spark, root, LISTED).select("Id").distinct()
             .select("Id", F.lit(m).cast("double").alias("SalePrice")))

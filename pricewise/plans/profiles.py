@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.predicates import exact_mean
 from ..functions.text import fold_spelling, spelling_map
-from ..housing import HOME_COLUMNS, HOME_FEATURES, LOADED_AT, NEIGHBORHOOD
+from ..housing import HOME_COLUMNS, LOADED_AT, NEIGHBORHOOD
 from ..operators import profile
 from ..operators.versions import content_versions, latest_rows
 from ..sources.tables import LISTED, SOLD, catalog_spec, table

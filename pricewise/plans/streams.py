@@ -3,6 +3,7 @@ and keeping run grades current as sale prices are revealed."""
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import models
@@ -16,14 +17,13 @@ def stream_score_listings(spark: SparkSession, root: str, work: str | None = Non
     """Fit and save the source tree, stream the listings through it, return the appended table.
 
     ``work`` holds the saved model, the checkpoint and the table; calling again with the same
-    folder resumes the stream instead of starting over.
+    folder reuses the saved model and resumes the stream instead of starting over.
     """
     spec = catalog_spec(spark, root)
+    resume = work is not None
     work = work or fresh_dir(spark, "stream_score_listings")
     model_path = f"{work}/model"
-    try:
-        models.PipelineModel.load(model_path)
-    except Exception:
+    if not (resume and _saved(model_path)):
         model = models.fit(models.training_rows(table(spark, root, SOLD), spec, fill_label=True), spec, "tree")
         model.write().save(model_path)
     query = score_listings.start_scoring(spark, root, model_path, f"{work}/table", f"{work}/checkpoint",
@@ -32,6 +32,14 @@ def stream_score_listings(spark: SparkSession, root: str, work: str | None = Non
     return spark.read.parquet(f"{work}/table")
 
 
+def _saved(model_path: str) -> bool:
+    try:
+        PipelineModel.load(model_path)
+        return True
+    except Exception:
+        return False
+
+
 def stream_grade_outcomes(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream the revealed prices, regrading every run after each batch; return the final grades."""
     work = work or fresh_dir(spark, "stream_grade_outcomes")
