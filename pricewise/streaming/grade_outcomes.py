@@ -1,67 +1,180 @@
 """Grades of prediction runs kept current while revealed sale prices stream in.
 
-Outcomes arrive in any order.  A streaming aggregation keeps, per key, the outcome with the
-greatest record time (so a late or corrected price replaces an earlier one whatever the
-arrival order); its state is checkpointed.  After every micro-batch the current truth table
-is joined with the (static) prediction runs and the grades are written to
-``<out>/batch_id=<n>``, overwriting that batch's folder if a restart replays it, so the
-output is the same however often the query stops and restarts.
+Outcomes arrive in any order.  A stateful step keeps, per key, the outcome with the greatest
+record time (checkpointed state), so a late or corrected price replaces an earlier one
+whatever the arrival order, and it emits only keys whose truth changed: (key, old truth, new
+truth), null meaning no truth.  Each micro-batch then updates the grades incrementally:
+
+- counts (matched, extra, scored rows, truth keys) change by +/-1 per changed key, looked
+  up in a per-(run, key) summary of the prediction runs that is computed once per start;
+- the squared-error sum changes by the changed keys' valid rows only.
+
+So a batch touches the changed keys and the few runs, never re-joins every prediction with
+every price.  Version ``n`` of the grades is version ``n-1`` plus batch ``n``'s changes and is
+written to ``<out>/batch_id=<n>`` (overwritten if a restart replays the batch), so stops and
+restarts do not change the result.  Counts are exact; the error sum is a running double sum.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..operators.evaluate import TRUTH, grade_runs
+from ..functions.predicates import is_number, squared_error
+
+# Ship this module's code with the state function, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OUTCOME_SCHEMA = "Id bigint, SalePrice int, recorded_at timestamp"
+CHANGE_SCHEMA = "Id bigint, old_truth double, new_truth double"
+STATE_SCHEMA = "at long, truth double"
+GRADE_COLUMNS = ["run_id", "matched", "missing", "extra", "duplicate", "invalid", "null_ids", "rmse"]
+
+
+def truth_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per key: keep the latest outcome in state; emit (key, old, new) when the truth changed."""
+    (key_id,) = key
+    at, truth = state.get if state.exists else (None, None)
+    old = truth
+    for pdf in batches:
+        i = pdf["at"].idxmax()
+        cand_at = int(pdf.at[i, "at"])
+        if at is None or cand_at > at:
+            price = pdf.at[i, "SalePrice"]
+            at, truth = cand_at, (None if pd.isna(price) else float(price))
+    state.update((at, truth))
+    if old != truth:
+        yield pd.DataFrame({"Id": [key_id], "old_truth": [old], "new_truth": [truth]})
 
 
-def latest_outcome_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
-                          max_files_per_trigger: int = 1) -> DataFrame:
-    """Streaming (Id, SalePrice) of each key's latest outcome so far."""
+def truth_change_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
+                        max_files_per_trigger: int = 1) -> DataFrame:
     reader = spark.readStream.schema(OUTCOME_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    outcomes = reader.parquet(source_dir)
-    latest = outcomes.groupBy("Id").agg(
-        F.max_by(F.struct("SalePrice"), "recorded_at").alias("_latest"))
-    return latest.select("Id", F.col("_latest.SalePrice").alias("SalePrice"))
+    outcomes = reader.parquet(source_dir).select("Id", "SalePrice", F.unix_micros("recorded_at").alias("at"))
+    return outcomes.groupBy("Id").applyInPandasWithState(
+        truth_changes, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+
+
+def run_summaries(submissions: DataFrame, key: str = "Id", price: str = "SalePrice",
+                  run: str = "run_id") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Truth-independent parts of the grades, computed once.
+
+    Returns (per_key: run, key, n_rows, n_valid for non-null keys; valid: run, key, price of
+    valid rows; start: the grade counters of every run before any truth is known).
+    """
+    per_key = (submissions.where(F.col(key).isNotNull()).groupBy(run, key)
+               .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(is_number(price)).alias("n_valid")))
+    valid = submissions.where(F.col(key).isNotNull() & is_number(price)).select(run, key, price)
+    keyed = (per_key.groupBy(run)
+             .agg(F.count(F.lit(1)).alias("extra"), F.count_if(F.col("n_rows") > 1).alias("duplicate"),
+                  F.sum(F.col("n_rows") - F.col("n_valid")).alias("invalid")))
+    runs = submissions.groupBy(run).agg(F.count_if(F.col(key).isNull()).alias("null_ids"))
+    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+    start = (runs.join(keyed, on=run, how="left")
+             .select(run, F.lit(0).cast("bigint").alias("matched"), z("extra").alias("extra"),
+                     z("duplicate").alias("duplicate"), z("invalid").alias("invalid"),
+                     z("null_ids").alias("null_ids"), F.lit(0).cast("bigint").alias("scored"),
+                     F.lit(0.0).alias("sse"), F.lit(0).cast("bigint").alias("n_truth")))
+    return per_key, valid, start
+
+
+def apply_changes(totals: DataFrame, changes: DataFrame, per_key: DataFrame, valid: DataFrame,
+                  key: str = "Id", price: str = "SalePrice", run: str = "run_id") -> DataFrame:
+    """Grade counters after one batch of truth changes."""
+    had, has = F.col("old_truth").isNotNull().cast("int"), F.col("new_truth").isNotNull().cast("int")
+    changes = changes.select(key, "old_truth", "new_truth", (has - had).alias("d"))
+    n_truth = changes.agg(F.coalesce(F.sum("d"), F.lit(0))).first()[0]
+    counts = (per_key.join(changes, on=key, how="inner").groupBy(run)
+              .agg(F.sum(F.when(F.col("n_valid") > 0, F.col("d")).otherwise(0)).alias("dm"),
+                   F.sum("d").alias("dt"), F.sum(F.col("n_valid") * F.col("d")).alias("ds")))
+    err = (F.when(F.col("new_truth").isNotNull(), squared_error(price, "new_truth")).otherwise(0.0)
+           - F.when(F.col("old_truth").isNotNull(), squared_error(price, "old_truth")).otherwise(0.0))
+    errors = valid.join(changes, on=key, how="inner").groupBy(run).agg(F.sum(err).alias("de"))
+    z = lambda c: F.coalesce(F.col(c), F.lit(0))
+    return (totals.join(counts, on=run, how="left").join(errors, on=run, how="left")
+            .select(run, (F.col("matched") + z("dm")).cast("bigint").alias("matched"),
+                    (F.col("extra") - z("dt")).cast("bigint").alias("extra"),
+                    "duplicate", "invalid", "null_ids",
+                    (F.col("scored") + z("ds")).cast("bigint").alias("scored"),
+                    (F.col("sse") + F.coalesce(F.col("de"), F.lit(0.0))).alias("sse"),
+                    (F.col("n_truth") + F.lit(n_truth)).cast("bigint").alias("n_truth")))
+
+
+def grades_of(totals: DataFrame, run: str = "run_id") -> DataFrame:
+    return totals.select(
+        run, "matched", (F.col("n_truth") - F.col("matched")).cast("bigint").alias("missing"), "extra",
+        "duplicate", "invalid", "null_ids",
+        F.when(F.col("scored") > 0, F.sqrt(F.greatest(F.col("sse"), F.lit(0.0)) / F.col("scored"))).alias("rmse"))
 
 
 def start_grading(spark: SparkSession, source_dir: str, submissions: DataFrame, out_dir: str,
                   checkpoint: str, file_glob: str | None = None, available_now: bool = True,
-                  max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Start the grading stream over outcome files; the caller owns ``submissions``' caching."""
-    latest = latest_outcome_stream(spark, source_dir, file_glob, max_files_per_trigger)
-
-    def write_grades(batch: DataFrame, batch_id: int) -> None:
-        truth = batch.where(F.col("SalePrice").isNotNull()).select(
-            "Id", F.col("SalePrice").cast("double").alias(TRUTH))
-        grades = grade_runs(submissions, truth)
-        grades.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id}")
-
-    writer = (latest.writeStream.outputMode("complete").foreachBatch(write_grades)
-              .option("checkpointLocation", checkpoint))
+                  max_files_per_trigger: int = 1) -> StreamingQueryHandle:
+    """Start the grading stream.  ``out_dir`` holds one counter version per batch."""
+    out_dir = out_dir.rstrip("/")
+    per_key, valid, start = run_summaries(submissions)
+    per_key = per_key.persist(StorageLevel.MEMORY_AND_DISK)
+    valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        spark.read.parquet(f"{out_dir}/batch_id=-1").limit(1).collect()
+    except Exception:
+        start.write.parquet(f"{out_dir}/batch_id=-1")
+
+    def update(changes: DataFrame, batch_id: int) -> None:
+        written = spark.read.parquet(out_dir)
+        previous = written.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+        totals = written.where(F.col("batch_id") == previous).drop("batch_id")
+        changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            apply_changes(totals, changes, per_key, valid).write.mode("overwrite").parquet(
+                f"{out_dir}/batch_id={batch_id}")
+        finally:
+            changes.unpersist()
+
+    writer = (truth_change_stream(spark, source_dir, file_glob, max_files_per_trigger).writeStream
+              .outputMode("update").foreachBatch(update).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return StreamingQueryHandle(writer.start(), [per_key, valid])
+
+
+class StreamingQueryHandle:
+    """A running grading query and the summaries it holds in memory while it runs."""
+
+    def __init__(self, query, cached):
+        self.query, self._cached = query, cached
+
+    def awaitTermination(self, timeout: int | None = None):
+        try:
+            return self.query.awaitTermination(timeout) if timeout else self.query.awaitTermination()
+        finally:
+            if not self.query.isActive:
+                self.release()
+
+    def stop(self):
+        self.query.stop()
+        self.release()
+
+    def release(self):
+        for df in self._cached:
+            df.unpersist()
 
 
 def current_grades(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The grades written after the latest processed batch."""
-    written = spark.read.parquet(out_dir)
+    """The grades after the latest processed batch (before any outcome: no truth yet)."""
+    written = spark.read.parquet(out_dir.rstrip("/"))
     last = written.agg(F.max("batch_id")).first()[0]
-    return written.where(F.col("batch_id") == last).drop("batch_id")
+    return grades_of(written.where(F.col("batch_id") == last).drop("batch_id"))
 
 
 def run_grading(spark: SparkSession, source_dir: str, submissions: DataFrame, out_dir: str,
                 checkpoint: str, file_glob: str | None = None) -> DataFrame:
     """Process every outcome that has arrived, then return the current grades."""
-    subs = submissions.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        start_grading(spark, source_dir, subs, out_dir, checkpoint, file_glob).awaitTermination()
-    finally:
-        subs.unpersist()
+    start_grading(spark, source_dir, submissions, out_dir, checkpoint, file_glob).awaitTermination()
     return current_grades(spark, out_dir)

@@ -68,3 +68,22 @@ def test_scoring_stream_is_exactly_once(spark, sf01, scratch):
              .select("Id", "loaded_at", F.col("prediction").alias("SalePrice")))
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
     assert got.select("SalePrice").distinct().count() <= 32
+
+
+def test_late_and_corrected_prices(spark, scratch):
+    # Made-up outcomes in three arrivals: a correction, a late older record, a withdrawn price.
+    arrivals = [
+        [(1, 100, "2024-01-01"), (2, 200, "2024-01-01")],
+        [(1, 150, "2024-03-01"), (2, 999, "2023-12-01"), (3, 300, "2024-01-01")],
+        [(3, None, "2024-05-01"), (1, 150, "2024-03-01")],
+    ]
+    subs = spark.createDataFrame([("r", 1, 140.0), ("r", 2, 210.0), ("r", 3, 1.0), ("r", 4, 5.0)],
+                                 "run_id string, Id bigint, SalePrice double")
+    src, out, ckpt = f"{scratch}/in", f"{scratch}/g", f"{scratch}/c"
+    for i, rows in enumerate(arrivals):
+        df = spark.createDataFrame(rows, "Id bigint, SalePrice int, t string").select(
+            "Id", "SalePrice", F.to_timestamp("t").alias("recorded_at"))
+        _drop_chunk(spark, df, src, f"a{i}.parquet")
+        g = grade_outcomes.run_grading(spark, src, subs, out, ckpt).first()
+    assert (g.matched, g.missing, g.extra, g.duplicate, g.invalid, g.null_ids) == (2, 0, 2, 0, 0, 0)
+    assert abs(g.rmse - ((10 ** 2 + 10 ** 2) / 2) ** 0.5) < 1e-9
