@@ -7,6 +7,7 @@ model reaches the Spark driver; training data stays distributed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -107,8 +108,12 @@ def spread(df: DataFrame) -> DataFrame:
     would train on one core.  Large inputs already have more splits than cores and are left
     as they are (no shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without RDD access keep their own partitioning
+    return df.repartition(cores) if parts < cores else df
 
 
 def fit(train: DataFrame, spec: TableSpec, kind: str = "tree", fill: str = "zero",
@@ -142,9 +147,13 @@ def fit_on_distinct_rows(train: DataFrame, features: Sequence[str], label: str,
     tuples = tuples.persist()
     try:
         if kind in ("tree", "boosted"):
-            # Enough bins that every distinct value gets its own threshold.
-            widest = max(tuples.agg(*[F.count_distinct(f).alias(f) for f in features]).first())
-            est.setMaxBins(max(32, widest + 1))
+            # Enough bins that every distinct value gets its own threshold, and that MLlib
+            # never samples the tuple table for split candidates (it samples only inputs with
+            # more than max(maxBins^2, 10000) rows).
+            stats = tuples.agg(F.count(F.lit(1)).alias("_rows"),
+                               *[F.count_distinct(f).alias(f) for f in features]).first()
+            widest = max(stats[f] for f in features)
+            est.setMaxBins(max(32, widest + 1, math.isqrt(stats["_rows"]) + 1))
         stages, _ = preparation_stages(features, "zero")
         return Pipeline(stages=[*stages, est]).fit(tuples)
     finally:
