@@ -160,6 +160,14 @@ def fit_on_distinct_rows(train: DataFrame, features: Sequence[str], label: str,
         tuples.unpersist()
 
 
+def debug_text(model, feature_names: Sequence[str] | None = None) -> str:
+    """The fitted tree (or ensemble) as indented split/leaf text, with feature names if given."""
+    text = _tree_stage(model).toDebugString
+    for i, name in reversed(list(enumerate(feature_names or []))):
+        text = text.replace(f"feature {i} ", f"{name} ")
+    return text
+
+
 def _tree_stage(model):
     return model.stages[-1] if isinstance(model, PipelineModel) else model
 

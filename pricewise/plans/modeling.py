@@ -69,6 +69,14 @@ def fit_decision_tree(spark: SparkSession, root: str) -> DataFrame:
             .select(F.col("node").alias("leaf"), F.length("node").cast("int").alias("depth"), "n", "prediction"))
 
 
+def describe_tree_text(spark: SparkSession, root: str) -> DataFrame:
+    """The source tree as the indented text it prints, one row per line (line_no, text)."""
+    spec, sold, _ = _inputs(spark, root)
+    model = models.fit(models.training_rows(sold, spec, fill_label=True), spec, "tree")
+    lines = models.debug_text(model, spec.features).splitlines()
+    return spark.createDataFrame(list(enumerate(lines, start=1)), "line_no int, text string")
+
+
 def fit_random_forest(spark: SparkSession, root: str) -> DataFrame:
     """Listings priced by the source's 20-tree random forest."""
     return _fit_and_price(spark, root, "forest")

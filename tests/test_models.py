@@ -175,3 +175,10 @@ def test_comparisons(spark, sf01):
     m = sold.where(~F.col("h")).agg(F.avg("y")).first()[0]
     bar = sold.where("h").agg(F.sqrt(F.avg((F.col("y") - m) ** 2))).first()[0]
     assert all(v.rmse <= 0.8 * bar for v in list(cmp.values()) + list(fills.values()))
+
+
+def test_tree_text_names_features(spark, sf01):
+    lines = [r.text for r in modeling.describe_tree_text(spark, sf01).orderBy("line_no").collect()]
+    assert lines[0].startswith("DecisionTreeRegressionModel")
+    assert any("GrLivArea" in ln for ln in lines) and not any("feature " in ln for ln in lines[1:])
+    assert sum("Predict:" in ln for ln in lines) == modeling.fit_decision_tree(spark, sf01).count()
