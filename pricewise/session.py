@@ -17,7 +17,7 @@ def spark_session(master: str | None = None, app_name: str = "pricewise",
     """Build (or reuse) a session with the settings these jobs are tuned for.
 
     AQE re-plans joins and coalesces shuffle partitions at runtime, splits skewed join
-    partitions, and turns a shuffle join into a broadcast only when the materialized side is
+    partitions (even where that adds a shuffle), and turns a shuffle join into a broadcast only when the materialized side is
     under the broadcast threshold.  Streaming state lives in RocksDB so that de-duplication
     and per-key state can outgrow executor memory.
     """
@@ -29,6 +29,9 @@ def spark_session(master: str | None = None, app_name: str = "pricewise",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Split a hot key's join partition even when an aggregation on the join key follows
+        # (it then costs one extra shuffle of partial aggregates, not one task holding the key).
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
         "spark.ui.enabled": "false",
