@@ -93,6 +93,48 @@ def build_pipeline(spec: TableSpec, kind: str = "tree", fill: str = "zero", inde
     return Pipeline(stages=[*stages, estimator(kind, spec.label, vec, seed, **params)])
 
 
+def fit_mean_fill(train: DataFrame, features: Sequence[str]) -> PipelineModel:
+    """A fitted transformer that adds ``<feature>__in``: the feature as double, nulls replaced
+    by its training mean (not truncated).  An all-null feature fails, naming the column."""
+    stages, _ = preparation_stages(features, "mean")
+    return Pipeline(stages=stages[:-1]).fit(train)
+
+
+def fit_indexer(train: DataFrame, features: Sequence[str], max_categories: int = 20) -> PipelineModel:
+    """A fitted transformer that zero-fills and assembles ``features`` and marks the slots with
+    at most ``max_categories`` distinct training values as categorical (``features_indexed``);
+    values first seen later get an extra category instead of failing."""
+    stages, _ = preparation_stages(features, "zero", index=True, max_categories=max_categories)
+    return Pipeline(stages=stages).fit(train)
+
+
+def compare(train: DataFrame, holdout: DataFrame, spec: TableSpec,
+            kinds: Sequence[str] = ("tree", "forest", "boosted"), seed: int = 42,
+            names: dict[str, str] | None = None) -> DataFrame:
+    """(model, n, rmse) of each model kind fitted on ``train`` and scored on ``holdout``.
+
+    The training rows are spread and persisted while the models fit, so they are read once.
+    The holdout is scored in one pass: each model appends its own prediction column, then the
+    columns are unpivoted and the squared errors averaged per model.
+    """
+    names = names or {}
+    train = spread(train).persist()
+    try:
+        fitted = {k: fit(train, spec, k, seed=seed) for k in kinds}
+    finally:
+        train.unpersist()
+    scored = holdout.select(spec.label, *spec.features)
+    labels = []
+    for k, m in fitted.items():
+        name = names.get(k, k)
+        scored = score(m, scored).select(*scored.columns, F.col(PREDICTION).alias(f"p__{name}"))
+        labels.append(name)
+    long = scored.select(spec.label, F.inline(F.array(*[
+        F.struct(F.lit(n).alias("model"), F.col(f"p__{n}").alias(PREDICTION)) for n in labels])))
+    err = F.col(PREDICTION) - F.col(spec.label).cast("double")
+    return long.groupBy("model").agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"))
+
+
 def training_rows(df: DataFrame, spec: TableSpec, fill_label: bool = True) -> DataFrame:
     """Key, label and raw features; a missing label trains as 0 (or the row is dropped)."""
     out = df.select(spec.key, spec.label, *spec.features)

@@ -134,28 +134,9 @@ def _holdout_rmse(scored: DataFrame, label: str, name_col: str, name: str) -> Da
 
 def compare_models(spark: SparkSession, root: str, seed: int = 42,
                    kinds: tuple[str, ...] = ("tree", "forest", "boosted")) -> DataFrame:
-    """Holdout RMSE of tree, forest and boosted trees fitted on the same training part.
-
-    The training part is persisted while the three models fit, so it is read once.
-    """
+    """Holdout RMSE of tree, forest and boosted trees fitted on the same training part."""
     spec, train, hold = _split_filled_raw(spark, root, seed)
-    train = models.spread(train).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fitted = {k: models.fit(train, spec, k, seed=seed) for k in kinds}
-    finally:
-        train.unpersist()
-    # One pass over the holdout: each model appends its own prediction column, then the
-    # columns are unpivoted and the squared errors averaged per model.
-    scored = hold.select(spec.label, *spec.features)
-    names = []
-    for k, m in fitted.items():
-        name = MODEL_NAMES.get(k, k)
-        scored = models.score(m, scored).select(*scored.columns, F.col("prediction").alias(f"p__{name}"))
-        names.append(name)
-    long = scored.select(spec.label, F.inline(F.array(*[
-        F.struct(F.lit(nm).alias("model"), F.col(f"p__{nm}").alias("prediction")) for nm in names])))
-    err = F.col("prediction") - F.col(spec.label).cast("double")
-    return long.groupBy("model").agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"))
+    return models.compare(train, hold, spec, kinds, seed, MODEL_NAMES)
 
 
 def compare_fill_strategies(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:

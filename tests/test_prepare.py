@@ -91,3 +91,14 @@ def test_catalog_without_a_slot_puts_feature_last(spark):
                                       "feature_slot int, in_unlabeled boolean")
     spec = spec_from_catalog(cat)
     assert spec.features == ("a", "b") and spec.slots == (0, None)
+
+
+def test_fitted_mean_fill_and_indexer(spark):
+    from pricewise.operators.models import fit_indexer, fit_mean_fill
+    train = spark.createDataFrame([(1, 3), (2, 3), (None, 4)], "x int, c int")
+    filled = fit_mean_fill(train, ["x"]).transform(spark.createDataFrame([(None, 1)], "x int, c int"))
+    assert filled.first()["x__in"] == 1.5
+    idx = fit_indexer(train, ["x", "c"], max_categories=2)
+    meta = idx.stages[-1].categoryMaps
+    assert set(meta) == {1} and sorted(meta[1]) == [3.0, 4.0]
+    assert idx.transform(spark.createDataFrame([(5, 9)], "x int, c int")).count() == 1
