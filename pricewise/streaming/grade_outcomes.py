@@ -42,11 +42,11 @@ def truth_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     at, truth = state.get if state.exists else (None, None)
     old = truth
     for pdf in batches:
-        i = pdf["at"].idxmax()
-        cand_at = int(pdf.at[i, "at"])
-        if at is None or cand_at > at:
-            price = pdf.at[i, "SalePrice"]
-            at, truth = cand_at, (None if pd.isna(price) else float(price))
+        times = pdf["at"].to_numpy()
+        i = int(times.argmax())
+        if at is None or times[i] > at:
+            price = pdf["SalePrice"].to_numpy()[i]
+            at, truth = int(times[i]), (None if pd.isna(price) else float(price))
     state.update((at, truth))
     if old != truth:
         yield pd.DataFrame({"Id": [key_id], "old_truth": [old], "new_truth": [truth]})
