@@ -81,21 +81,6 @@ FILL_MEAN_SQL = (
         for f in HOME_FEATURES) + " FROM unsold_homes")
 
 
-def format_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Scored rows in submission shape: key, and the label's name holding the prediction.
-
-    The scored rows here are a stand-in (100 times the living area), so that the shaping step
-    can be checked on every listing row without a model.
-    """
-    from ..operators.evaluate import submission_shape
-    spec = catalog_spec(spark, root)
-    scored = table(spark, root, LISTED).withColumn("prediction", F.lit(100.0) * F.col("GrLivArea"))
-    return submission_shape(scored, spec)
-
-
-FORMAT_PREDICTIONS_SQL = "SELECT Id, 100.0 * GrLivArea::DOUBLE AS SalePrice FROM unsold_homes"
-
-
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     """Each sold home's 32 zero-filled features packed into one vector (as array<double>)."""
     spec = catalog_spec(spark, root)
