@@ -119,3 +119,15 @@ def test_permissive_scan_matches_spark_csv_reader(spark, scratch):
     from_lines = sorted(tuple(r)[:4] for r in csv_lines.scanned_rows(lines, SMALL, "sold").collect())
     assert from_file == from_lines == [(1, None, 2, 5), (2, None, None, None), (3, "q", None, 7),
                                        (4, "r", None, None), (5, "s", 6, 7)]
+
+
+def test_strict_scan_checks_header_and_missing_file(spark, scratch):
+    from pricewise.sources.csv_files import read_labeled
+    path = f"{scratch}/renamed.csv"
+    with open(path, "w") as fh:
+        fh.write("x,y,z,w\n1,a,2,3\n")
+    assert [tuple(r) for r in read_labeled(spark, path, SMALL).collect()] == [(1, "a", 2, 3)]
+    with pytest.raises(Exception):
+        read_labeled(spark, path, SMALL, strict=True).collect()
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
+        read_labeled(spark, f"{scratch}/absent.csv", SMALL)

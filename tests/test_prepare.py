@@ -102,3 +102,18 @@ def test_fitted_mean_fill_and_indexer(spark):
     meta = idx.stages[-1].categoryMaps
     assert set(meta) == {1} and sorted(meta[1]) == [3.0, 4.0]
     assert idx.transform(spark.createDataFrame([(5, 9)], "x int, c int")).count() == 1
+
+
+def test_null_labels_drop_or_train_as_zero(spark):
+    from pricewise.operators.models import training_rows
+    spec = TableSpec(columns=(("Id", "int"), ("f", "int"), ("y", "int")), key="Id", label="y", features=("f",))
+    df = spark.createDataFrame([(1, 1, 10), (2, 2, None)], spec.schema())
+    assert sorted(tuple(r) for r in training_rows(df, spec, fill_label=True).collect()) == [(1, 10, 1), (2, 0, 2)]
+    assert [r.Id for r in training_rows(df, spec, fill_label=False).collect()] == [1]
+
+
+def test_empty_training_table_is_an_error(spark):
+    from pricewise.operators.models import fit
+    spec = TableSpec(columns=(("Id", "int"), ("f", "int"), ("y", "int")), key="Id", label="y", features=("f",))
+    with pytest.raises(Exception):
+        fit(spark.createDataFrame([], spec.schema()), spec, "tree")
