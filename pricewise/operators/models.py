@@ -109,30 +109,30 @@ def fit_indexer(train: DataFrame, features: Sequence[str], max_categories: int =
 
 
 def compare(train: DataFrame, holdout: DataFrame, spec: TableSpec,
-            kinds: Sequence[str] = ("tree", "forest", "boosted"), seed: int = 42,
-            names: dict[str, str] | None = None) -> DataFrame:
-    """(model, n, rmse) of each model kind fitted on ``train`` and scored on ``holdout``.
-
-    The training rows are spread and persisted while the models fit, so they are read once.
-    The holdout is scored in one pass: each model appends its own prediction column, then the
-    columns are unpivoted and the squared errors averaged per model.
+            variants: dict[str, dict] | Sequence[str] = ("tree", "forest", "boosted"), seed: int = 42,
+            name_col: str = "model") -> DataFrame:
+    """(name, n, rmse) of each model variant fitted on ``train`` and scored on ``holdout``.
+
+    ``variants`` maps a name to :func:`fit` keyword arguments (``kind``, ``fill``, ``index``,
+    hyperparameters); a plain list of kinds names each variant by its kind.  The training rows
+    are spread and persisted while the models fit, so they are read once.  The holdout is
+    scored in one pass: each model appends its own prediction column, then the columns are
+    unpivoted and the squared errors averaged per variant.
     """
-    names = names or {}
+    if not isinstance(variants, dict):
+        variants = {k: {"kind": k} for k in variants}
     train = spread(train).persist()
     try:
-        fitted = {k: fit(train, spec, k, seed=seed) for k in kinds}
+        fitted = {name: fit(train, spec, seed=seed, **opts) for name, opts in variants.items()}
     finally:
         train.unpersist()
     scored = holdout.select(spec.label, *spec.features)
-    labels = []
-    for k, m in fitted.items():
-        name = names.get(k, k)
+    for name, m in fitted.items():
         scored = score(m, scored).select(*scored.columns, F.col(PREDICTION).alias(f"p__{name}"))
-        labels.append(name)
     long = scored.select(spec.label, F.inline(F.array(*[
-        F.struct(F.lit(n).alias("model"), F.col(f"p__{n}").alias(PREDICTION)) for n in labels])))
+        F.struct(F.lit(n).alias(name_col), F.col(f"p__{n}").alias(PREDICTION)) for n in fitted])))
     err = F.col(PREDICTION) - F.col(spec.label).cast("double")
-    return long.groupBy("model").agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"))
+    return long.groupBy(name_col).agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
 def training_rows(df: DataFrame, spec: TableSpec, fill_label: bool = True) -> DataFrame:

@@ -7,7 +7,6 @@ time).  Only fitted models reach the Spark driver; scoring is a parallel project
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -126,29 +125,21 @@ def holdout_residuals(spark: SparkSession, root: str, seed: int = 42) -> DataFra
                          (F.col(spec.label) - F.col("prediction")).alias("residual"))
 
 
-def _holdout_rmse(scored: DataFrame, label: str, name_col: str, name: str) -> DataFrame:
-    err = F.col("prediction") - F.col(label).cast("double")
-    return scored.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse")) \
-        .select(F.lit(name).alias(name_col), "n", "rmse")
-
-
 def compare_models(spark: SparkSession, root: str, seed: int = 42,
                    kinds: tuple[str, ...] = ("tree", "forest", "boosted")) -> DataFrame:
     """Holdout RMSE of tree, forest and boosted trees fitted on the same training part."""
     spec, train, hold = _split_filled_raw(spark, root, seed)
-    return models.compare(train, hold, spec, kinds, seed, MODEL_NAMES)
+    return models.compare(train, hold, spec, {MODEL_NAMES.get(k, k): {"kind": k} for k in kinds}, seed)
 
 
 def compare_fill_strategies(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Holdout RMSE of the tree with zero fill and with training-mean fill, on one split."""
+    """Holdout RMSE of the tree with zero fill and with training-mean fill, on one split.
+
+    Mean fill learns its means from the training part only (inside the fitted pipeline).
+    """
     spec, train, hold = _split_filled_raw(spark, root, seed)
-    train = models.spread(train).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fitted = {fill: models.fit(train, spec, "tree", fill=fill, seed=seed) for fill in ("zero", "mean")}
-    finally:
-        train.unpersist()
-    parts = [_holdout_rmse(models.score(m, hold), spec.label, "fill", fill) for fill, m in fitted.items()]
-    return parts[0].unionByName(parts[1])
+    variants = {fill: {"kind": "tree", "fill": fill} for fill in ("zero", "mean")}
+    return models.compare(train, hold, spec, variants, seed, name_col="fill")
 
 
 def _split_filled_raw(spark, root, seed=42):
