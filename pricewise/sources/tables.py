@@ -19,6 +19,16 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+_SPECS: dict[tuple[str, str], TableSpec] = {}
+
+
 def catalog_spec(spark: SparkSession, root: str) -> TableSpec:
-    """The declared layout, read from the folder's column catalog."""
-    return spec_from_catalog(table(spark, root, CATALOG))
+    """The declared layout, read from the folder's column catalog.
+
+    The catalog declares the schema of the folder's tables, so it is read once per session
+    and folder and kept (a frozen spec of a few hundred bytes).
+    """
+    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    if key not in _SPECS:
+        _SPECS[key] = spec_from_catalog(table(spark, root, CATALOG))
+    return _SPECS[key]
