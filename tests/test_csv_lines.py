@@ -131,3 +131,32 @@ def test_strict_scan_checks_header_and_missing_file(spark, scratch):
         read_labeled(spark, path, SMALL, strict=True).collect()
     with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
         read_labeled(spark, f"{scratch}/absent.csv", SMALL)
+
+
+def _reference_split(line):
+    """The parse rule, character by character: a quote toggles quoting, unquoted commas split."""
+    if line.endswith("\r"):
+        line = line[:-1]
+    fields, cur, quoted = [], [], False
+    for ch in line:
+        if ch == '"':
+            quoted = not quoted
+        elif ch == "," and not quoted:
+            fields.append("".join(cur))
+            cur = []
+        else:
+            cur.append(ch)
+    fields.append("".join(cur))
+    return [None if f in ("", "NA") else f for f in fields]
+
+
+def test_split_matches_character_rule_on_random_lines(spark):
+    import random
+    rng = random.Random(17)
+    alphabet = ['a', 'b', ',', ',', '"', '"', 'N', 'A', ' ', '\r', 'é', '1']
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 30))) for _ in range(600)]
+    lines += ['"', ',', '""', '","', 'NA,NA', '"NA"', 'a\r\r']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, t string")
+    got = dict(df.select("i", csv_lines.split_fields(csv_lines.body(F.col("t")))).collect())
+    for i, t in enumerate(lines):
+        assert got[i] == _reference_split(t), repr(t)
