@@ -20,10 +20,16 @@ _TRUTH_CTE = (
     "truth AS (SELECT Id, CAST(SalePrice AS DOUBLE) AS t FROM ("
     "SELECT Id, SalePrice, ROW_NUMBER() OVER (PARTITION BY Id ORDER BY recorded_at DESC) AS rn "
     "FROM sale_outcomes) WHERE rn = 1 AND SalePrice IS NOT NULL)")
-_VALID = "(Id IS NOT NULL AND SalePrice IS NOT NULL AND NOT isnan(SalePrice))"
+def _valid(t: str = "") -> str:
+    """SQL condition for a gradable prediction row (``t``: optional table alias)."""
+    p = f"{t}." if t else ""
+    return f"({p}Id IS NOT NULL AND {p}SalePrice IS NOT NULL AND NOT isnan({p}SalePrice))"
+
+
+_VALID = _valid()
 _PER_ID_CTE = (
     "per_id AS (SELECT s.run_id, s.Id, COUNT(*) AS n_rows, "
-    f"COUNT(*) FILTER (WHERE {_VALID.replace('Id', 's.Id').replace('SalePrice', 's.SalePrice')}) AS n_valid, "
+    f"COUNT(*) FILTER (WHERE {_valid('s')}) AS n_valid, "
     "MAX(t.t) AS t, "
     "COUNT(*) FILTER (WHERE NOT isnan(s.SalePrice) AND t.t IS NOT NULL) AS scored, "
     "SUM(CASE WHEN NOT isnan(s.SalePrice) AND t.t IS NOT NULL THEN (s.SalePrice - t.t) * (s.SalePrice - t.t) END) AS sse "
@@ -111,7 +117,7 @@ RMSE_BY_NEIGHBORHOOD_SQL = (
     "SELECT s.run_id, nb.neighborhood, COUNT(*) AS n, "
     "SQRT(AVG((s.SalePrice - t.t) * (s.SalePrice - t.t))) AS rmse "
     f"FROM price_submissions s JOIN truth t ON s.Id = t.Id LEFT JOIN nb ON s.Id = nb.Id "
-    f"WHERE {_VALID.replace('Id', 's.Id').replace('SalePrice', 's.SalePrice')} "
+    f"WHERE {_valid('s')} "
     "GROUP BY s.run_id, nb.neighborhood")
 
 

@@ -6,7 +6,8 @@ whatever the arrival order, and it emits only keys whose truth changed: (key, ol
 truth), null meaning no truth.  Each micro-batch then updates the grades incrementally:
 
 - counts (matched, extra, scored rows, truth keys) change by +/-1 per changed key, looked
-  up in a per-(run, key) summary of the prediction runs that is computed once per start;
+  up in a per-(run, key) summary of the prediction runs that is written once, partitioned by
+  key bucket, so a batch reads only the buckets its changed keys fall in;
 - the squared-error sum changes by the changed keys' valid rows only.
 
 So a batch touches the changed keys and the few runs, never re-joins every prediction with
@@ -23,6 +24,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.predicates import is_number, squared_error
@@ -114,18 +116,36 @@ def grades_of(totals: DataFrame, run: str = "run_id") -> DataFrame:
         F.when(F.col("scored") > 0, F.sqrt(F.greatest(F.col("sse"), F.lit(0.0)) / F.col("scored"))).alias("rmse"))
 
 
+def _bucket(col: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def _stored(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).limit(1).collect()
+        return True
+    except Exception:
+        return False
+
+
 def start_grading(spark: SparkSession, source_dir: str, submissions: DataFrame, out_dir: str,
                   checkpoint: str, file_glob: str | None = None, available_now: bool = True,
-                  max_files_per_trigger: int = 1) -> StreamingQueryHandle:
-    """Start the grading stream.  ``out_dir`` holds one counter version per batch."""
+                  max_files_per_trigger: int = 1, buckets: int = 64) -> StreamingQuery:
+    """Start the grading stream.  ``out_dir`` holds one counter version per batch.
+
+    The truth-independent summaries are written once to ``out_dir/_summary``, partitioned by
+    a hash bucket of the key; each batch reads only the buckets of its changed keys, and a
+    restart reuses them.
+    """
     out_dir = out_dir.rstrip("/")
-    per_key, valid, start = run_summaries(submissions)
-    per_key = per_key.persist(StorageLevel.MEMORY_AND_DISK)
-    valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        spark.read.parquet(f"{out_dir}/batch_id=-1").limit(1).collect()
-    except Exception:
-        start.write.parquet(f"{out_dir}/batch_id=-1")
+    summary = f"{out_dir}/_summary"
+    if not _stored(spark, f"{summary}/valid"):
+        per_key, valid, start = run_summaries(submissions)
+        per_key.withColumn("bucket", _bucket("Id", buckets)).write.mode("overwrite") \
+            .partitionBy("bucket").parquet(f"{summary}/per_key")
+        start.write.mode("overwrite").parquet(f"{out_dir}/batch_id=-1")
+        valid.withColumn("bucket", _bucket("Id", buckets)).write.mode("overwrite") \
+            .partitionBy("bucket").parquet(f"{summary}/valid")
 
     def update(changes: DataFrame, batch_id: int) -> None:
         written = spark.read.parquet(out_dir)
@@ -133,6 +153,9 @@ def start_grading(spark: SparkSession, source_dir: str, submissions: DataFrame,
         totals = written.where(F.col("batch_id") == previous).drop("batch_id")
         changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            touched = [r[0] for r in changes.select(_bucket("Id", buckets)).distinct().collect()]
+            per_key = spark.read.parquet(f"{summary}/per_key").where(F.col("bucket").isin(touched)).drop("bucket")
+            valid = spark.read.parquet(f"{summary}/valid").where(F.col("bucket").isin(touched)).drop("bucket")
             apply_changes(totals, changes, per_key, valid).write.mode("overwrite").parquet(
                 f"{out_dir}/batch_id={batch_id}")
         finally:
@@ -141,29 +164,7 @@ def start_grading(spark: SparkSession, source_dir: str, submissions: DataFrame,
     writer = (truth_change_stream(spark, source_dir, file_glob, max_files_per_trigger).writeStream
               .outputMode("update").foreachBatch(update).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return StreamingQueryHandle(writer.start(), [per_key, valid])
-
-
-class StreamingQueryHandle:
-    """A running grading query and the summaries it holds in memory while it runs."""
-
-    def __init__(self, query, cached):
-        self.query, self._cached = query, cached
-
-    def awaitTermination(self, timeout: int | None = None):
-        try:
-            return self.query.awaitTermination(timeout) if timeout else self.query.awaitTermination()
-        finally:
-            if not self.query.isActive:
-                self.release()
-
-    def stop(self):
-        self.query.stop()
-        self.release()
-
-    def release(self):
-        for df in self._cached:
-            df.unpersist()
+    return writer.start()
 
 
 def current_grades(spark: SparkSession, out_dir: str) -> DataFrame:
