@@ -1,0 +1 @@
+"""Column expressions and small vectorized helpers shared by the jobs."""

@@ -1,0 +1 @@
+"""DataFrame operators: versions, preparation, models, evaluation and profiles."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: listing pricing and outcome grading."""
