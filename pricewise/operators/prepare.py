@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.predicates import exact_mean
+from ..session import work_root
 from ..spec import TableSpec
 
 FEATURES = "features"
@@ -127,7 +128,10 @@ def categorical_values(df: DataFrame, features: Sequence[str], max_categories: i
         F.struct(F.lit(f).alias("feature"), F.lit(s).cast("int").alias("slot"),
                  F.col(f).cast("double").alias("value"))
         for f, s in zip(features, slots)]))
-    distinct = df.select(pairs).distinct()
+    # Both the per-feature counts and the ranking read the distinct pairs; checkpointing them
+    # (in the session's shared checkpoint folder) scans and unpivots the table once.
+    work_root(df.sparkSession)
+    distinct = df.select(pairs).distinct().checkpoint()
     few = (distinct.groupBy("feature").agg(F.count(F.lit(1)).alias("_k"))
            .where(F.col("_k") <= max_categories).select("feature"))
     # Only features that qualify reach the window, so each window partition holds at most

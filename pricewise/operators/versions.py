@@ -38,10 +38,13 @@ def content_versions(df: DataFrame, key: str, content: Sequence[str], loaded: st
                    .agg(F.count(F.lit(1)).alias("_rows"), F.min(loaded).alias("_first"),
                         F.max(loaded).alias("_last"))
                    .select(key, price, "_rows", "_first", "_last"))
-    return (per_version.groupBy(key)
+    per_key = (per_version.groupBy(key)
             .agg(F.count(F.lit(1)).alias("versions"), F.sum("_rows").alias("rows"),
                  F.min("_first").alias("first_loaded"), F.max("_last").alias("last_loaded"),
-                 (F.count_distinct(price) + F.max(F.col(price).isNull().cast("int"))).alias("_prices"))
-            .where(F.col("versions") > 1)
-            .select(key, "versions", "rows", "first_loaded", "last_loaded",
-                    (F.col("_prices") > 1).alias("price_changed")))
+                 F.min(price).alias("_lo"), F.max(price).alias("_hi"), F.count(price).alias("_priced"),
+                 F.max(F.col(price).isNull()).alias("_unpriced"))
+            .where(F.col("versions") > 1))
+    # More than one distinct price, null counting as a value: two different prices, or a price
+    # and a null.  Plain min/max/count keep this a hash aggregation (no distinct count).
+    changed = F.coalesce(F.col("_lo") != F.col("_hi"), F.lit(False)) | (F.col("_unpriced") & (F.col("_priced") > 0))
+    return per_key.select(key, "versions", "rows", "first_loaded", "last_loaded", changed.alias("price_changed"))
