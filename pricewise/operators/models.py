@@ -160,7 +160,12 @@ def spread(df: DataFrame) -> DataFrame:
 
 def fit(train: DataFrame, spec: TableSpec, kind: str = "tree", fill: str = "zero",
         index: bool = False, seed: int = 42, **params) -> PipelineModel:
-    """Fit the pipeline of :func:`build_pipeline` on raw training rows."""
+    """Fit the pipeline of :func:`build_pipeline` on raw training rows.
+
+    An empty training table is an error (checked with a one-row probe before fitting).
+    """
+    if not train.limit(1).collect():
+        raise ValueError("cannot fit a model: the training table has no rows")
     return build_pipeline(spec, kind, fill, index, seed, **params).fit(spread(train))
 
 

@@ -115,5 +115,5 @@ def test_null_labels_drop_or_train_as_zero(spark):
 def test_empty_training_table_is_an_error(spark):
     from pricewise.operators.models import fit
     spec = TableSpec(columns=(("Id", "int"), ("f", "int"), ("y", "int")), key="Id", label="y", features=("f",))
-    with pytest.raises(Exception):
+    with pytest.raises(ValueError, match="no rows"):
         fit(spark.createDataFrame([], spec.schema()), spec, "tree")
