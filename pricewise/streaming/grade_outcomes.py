@@ -130,22 +130,27 @@ def _stored(spark: SparkSession, path: str) -> bool:
 
 def start_grading(spark: SparkSession, source_dir: str, submissions: DataFrame, out_dir: str,
                   checkpoint: str, file_glob: str | None = None, available_now: bool = True,
-                  max_files_per_trigger: int = 1, buckets: int = 64) -> StreamingQuery:
+                  max_files_per_trigger: int = 1, buckets: int | None = None) -> StreamingQuery:
     """Start the grading stream.  ``out_dir`` holds one counter version per batch.
 
     The truth-independent summaries are written once to ``out_dir/_summary``, partitioned by
-    a hash bucket of the key; each batch reads only the buckets of its changed keys, and a
+    a hash bucket of the key (as many buckets as the session's shuffle partitions, unless
+    given; each bucket one file); each batch reads only the buckets of its changed keys, and a
     restart reuses them.
     """
     out_dir = out_dir.rstrip("/")
     summary = f"{out_dir}/_summary"
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def by_bucket(df: DataFrame, path: str) -> None:
+        keyed = df.withColumn("bucket", _bucket("Id", buckets))
+        keyed.repartition(buckets, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+
     if not _stored(spark, f"{summary}/valid"):
         per_key, valid, start = run_summaries(submissions)
-        per_key.withColumn("bucket", _bucket("Id", buckets)).write.mode("overwrite") \
-            .partitionBy("bucket").parquet(f"{summary}/per_key")
+        by_bucket(per_key, f"{summary}/per_key")
         start.write.mode("overwrite").parquet(f"{out_dir}/batch_id=-1")
-        valid.withColumn("bucket", _bucket("Id", buckets)).write.mode("overwrite") \
-            .partitionBy("bucket").parquet(f"{summary}/valid")
+        by_bucket(valid, f"{summary}/valid")
 
     def update(changes: DataFrame, batch_id: int) -> None:
         written = spark.read.parquet(out_dir)
