@@ -1,6 +1,6 @@
 """Command line: ``python -m pricewise predict ...`` or ``python -m pricewise run ...``.
 
-predict: the source job over CSV files -- train on a labeled file (or folder), price every row
+predict: the pricing job over CSV files -- train on a labeled file (or folder), price every row
 of an unlabeled one, write one ``Id,SalePrice`` file under ``OUT/run_id=<UTC run id>``.
 run: any job of ``pricewise.plans`` over a folder of the Parquet tables, result saved as
 Parquet (or shown).

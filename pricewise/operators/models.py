@@ -31,7 +31,7 @@ MODEL_KINDS = ("tree", "forest", "boosted", "linear")
 
 
 def estimator(kind: str, label: str, features: str = FEATURES, seed: int = 42, **params):
-    """A regressor with the defaults of the source job.
+    """A regressor with the pricing job's defaults.
 
     tree: one regression tree.  forest: 20 trees on bootstrap samples, a third of the features
     per split.  boosted: 10 rounds, squared loss, step 0.1, every row every round.  linear:

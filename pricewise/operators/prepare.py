@@ -33,7 +33,7 @@ def prepared_rows(df: DataFrame, spec: TableSpec, labeled: bool = True,
                   fill_label: bool = True) -> DataFrame:
     """The model's input table: projected, with every missing feature set to 0.
 
-    With ``fill_label`` a missing label trains as 0 (the source behaviour); otherwise rows
+    With ``fill_label`` a missing label trains as 0 (the pricing job's behaviour); otherwise rows
     without a label are dropped.
     """
     out = fill_constant(project(df, spec, labeled), 0, [spec.key, *spec.features])

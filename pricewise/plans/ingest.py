@@ -1,5 +1,5 @@
 """Jobs over the uploaded CSV text: header checks, strict ingest, quarantine, and the
-end-to-end prediction job of the source (CSV text in, one prediction file out)."""
+end-to-end prediction job (CSV text in, one prediction file out)."""
 
 from __future__ import annotations
 
@@ -87,7 +87,7 @@ INGEST_LISTING_CSV_SQL = _ingest_sql("listed")
 
 
 def predict_job(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """The source flow end to end over uploaded CSV text.
+    """The pricing flow end to end over uploaded CSV text.
 
     Sale files are scanned permissively (as Spark's CSV reader would read them), the tree is
     trained on every scanned sale row with missing numbers as 0, and every listing line with a

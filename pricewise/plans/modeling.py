@@ -1,7 +1,7 @@
 """Jobs that train models on sold homes and price listings, compare and inspect them.
 
 Training rows are every sale row, repeats included, with missing features and labels read as
-0, as the source job does.  Listings are priced from each key's latest row (greatest load
+0, as the pricing job reads them.  Listings are priced from each key's latest row (greatest load
 time).  Only fitted models reach the Spark driver; scoring is a parallel projection.
 """
 
@@ -47,7 +47,7 @@ def _fit_and_price(spark, root, kind="tree", fill="zero", index=False):
 
 
 def predict_sale_prices(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """The source job: fit the regression tree on sold homes, price every listing, write the file.
+    """The pricing job: fit the regression tree on sold homes, price every listing, write the file.
 
     The prediction file (``Id,SalePrice``, one headered CSV sorted by key) goes to a new
     ``run_id=<UTC run id>`` folder under ``out_root``; the result is that file read back.
@@ -60,7 +60,7 @@ def predict_sale_prices(spark: SparkSession, root: str, out_root: str | None = N
 
 
 def fit_decision_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The source tree's leaves: path from the root, depth, training rows, predicted price."""
+    """The default tree's leaves: path from the root, depth, training rows, predicted price."""
     spec, sold, _ = _inputs(spark, root)
     model = models.fit(models.training_rows(sold, spec, fill_label=True), spec, "tree")
     nodes = models.tree_nodes(spark, model, fresh_dir(spark, "models") + "/tree", spec.features)
@@ -69,7 +69,7 @@ def fit_decision_tree(spark: SparkSession, root: str) -> DataFrame:
 
 
 def describe_tree_text(spark: SparkSession, root: str) -> DataFrame:
-    """The source tree as the indented text it prints, one row per line (line_no, text)."""
+    """The default tree as indented split/leaf text, one row per line (line_no, text)."""
     spec, sold, _ = _inputs(spark, root)
     model = models.fit(models.training_rows(sold, spec, fill_label=True), spec, "tree")
     lines = models.debug_text(model, spec.features).splitlines()
@@ -77,12 +77,12 @@ def describe_tree_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_random_forest(spark: SparkSession, root: str) -> DataFrame:
-    """Listings priced by the source's 20-tree random forest."""
+    """Listings priced by the default 20-tree random forest."""
     return _fit_and_price(spark, root, "forest")
 
 
 def fit_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
-    """Listings priced by the source's 10-round boosted trees."""
+    """Listings priced by the default 10-round boosted trees."""
     return _fit_and_price(spark, root, "boosted")
 
 
@@ -152,7 +152,7 @@ def _split_filled_raw(spark, root, seed=42):
 
 
 def describe_model(spark: SparkSession, root: str) -> DataFrame:
-    """Every node of the source's 10-round boosted model: splits, leaves, weights, rows."""
+    """Every node of the default 10-round boosted model: splits, leaves, weights, rows."""
     spec, sold, _ = _inputs(spark, root)
     model = models.fit(models.training_rows(sold, spec, fill_label=True), spec, "boosted")
     return models.tree_nodes(spark, model, fresh_dir(spark, "models") + "/boosted", spec.features)

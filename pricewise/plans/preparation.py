@@ -35,7 +35,7 @@ PROJECT_UNLABELED_SQL = f"SELECT Id, {_FEATS} FROM unsold_homes"
 
 
 def prepare_training_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The training table as the source job builds it: every missing number, label too, is 0."""
+    """The training table of the pricing job: every missing number, label too, is 0."""
     spec = catalog_spec(spark, root)
     return prep.prepared_rows(table(spark, root, SOLD), spec, labeled=True, fill_label=True)
 

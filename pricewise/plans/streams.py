@@ -14,7 +14,7 @@ from ..streaming import grade_outcomes, score_listings
 
 
 def stream_score_listings(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Fit and save the source tree, stream the listings through it, return the appended table.
+    """Fit and save the default pricing tree, stream the listings through it, return the appended table.
 
     ``work`` holds the saved model, the checkpoint and the table; calling again with the same
     folder reuses the saved model and resumes the stream instead of starting over.

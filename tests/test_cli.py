@@ -1,4 +1,4 @@
-"""The command line runs the source flow over CSV files and any job over a data folder."""
+"""The command line runs the pricing flow over CSV files and any job over a data folder."""
 
 import glob
 import os
