@@ -87,3 +87,13 @@ def test_late_and_corrected_prices(spark, scratch):
         g = grade_outcomes.run_grading(spark, src, subs, out, ckpt).first()
     assert (g.matched, g.missing, g.extra, g.duplicate, g.invalid, g.null_ids) == (2, 0, 2, 0, 0, 0)
     assert abs(g.rmse - ((10 ** 2 + 10 ** 2) / 2) ** 0.5) < 1e-9
+
+
+def test_grading_summaries_are_read_by_bucket(spark, sf01, scratch):
+    subs = spark.read.parquet(f"{sf01}/price_submissions.parquet").select("run_id", "Id", "SalePrice")
+    grade_outcomes.run_grading(spark, sf01, subs, f"{scratch}/g", f"{scratch}/c", file_glob="sale_outcomes.parquet")
+    summary = spark.read.parquet(f"{scratch}/g/_summary/per_key")
+    part = summary.where(F.col("bucket").isin([1, 5]))
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [bucket" in plan and "IN (1,5)" in plan
+    assert part.count() < summary.count()
