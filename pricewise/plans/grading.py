@@ -121,6 +121,31 @@ RMSE_BY_NEIGHBORHOOD_SQL = (
     "GROUP BY s.run_id, nb.neighborhood")
 
 
+def rmse_by_sale_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's error by the sale month (YrSold, MoSold) of the listing's latest delivery.
+
+    Scored rows are valid predictions whose key has truth, repeats counting each time; a key
+    with no listing falls in the null month.  All columns are numeric, so the latest-row step
+    and both aggregations are hash aggregations.
+    """
+    subs = _subs(spark, root).where(valid_prediction())
+    when = latest_rows(table(spark, root, LISTED), "Id", LOADED_AT, ["YrSold", "MoSold"])
+    scored = subs.join(_truth(spark, root), on="Id", how="inner").join(when, on="Id", how="left")
+    return (scored.groupBy("run_id", "YrSold", "MoSold")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.sqrt(F.avg(squared_error("SalePrice", ev.TRUTH))).alias("rmse")))
+
+
+RMSE_BY_SALE_MONTH_SQL = (
+    f"WITH {_TRUTH_CTE}, "
+    "m AS (SELECT Id, YrSold, MoSold FROM (SELECT Id, YrSold, MoSold, "
+    "ROW_NUMBER() OVER (PARTITION BY Id ORDER BY loaded_at DESC) AS rn FROM unsold_homes) WHERE rn = 1) "
+    "SELECT s.run_id, m.YrSold, m.MoSold, COUNT(*) AS n, "
+    "SQRT(AVG((s.SalePrice - t.t) * (s.SalePrice - t.t))) AS rmse "
+    "FROM price_submissions s JOIN truth t ON s.Id = t.Id LEFT JOIN m ON s.Id = m.Id "
+    f"WHERE {_valid('s')} GROUP BY s.run_id, m.YrSold, m.MoSold")
+
+
 def run_prediction_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per run: rows, distinct and null keys, invalid values, spread of the predicted prices."""
     subs = _subs(spark, root)
