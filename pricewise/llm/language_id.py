@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table
+from .characters import SPACE, BackoffTables, find, mean_by_text, sequence_codes
 from .textblocks import Block, blocks
 
 ORDER = 4
@@ -29,27 +30,13 @@ SAMPLE_ROWS = 500
 #: A text is rejected beyond this many times the worst cross-entropy of the calibration rows.
 SLACK = 1.3
 
-_SPACE = 0x20
 _LETTER = np.zeros(256, bool)
 _LETTER[0x41:0x5B] = _LETTER[0x61:0x7B] = _LETTER[0x80:] = True
 
 
 def _codes(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """The last four characters at each place as one integer, and which places count.
-
-    All but letters reads as one space; the start of a text reads as spaces.
-    """
-    data = np.where(_LETTER[block.data], block.lowered().data, _SPACE).astype(np.int64)
-    counts = (data != _SPACE) | (np.concatenate([[_SPACE], data[:-1]]) != _SPACE)
-    codes = data.copy()
-    ends = block.offsets[:-1][np.diff(block.offsets) > 0]
-    for back in range(1, ORDER):
-        earlier = np.concatenate([np.full(back, _SPACE, np.int64), data[:-back]])[: len(data)]
-        for place in range(back):
-            at = ends + place
-            earlier[at[at < len(data)]] = _SPACE
-        codes |= earlier << (8 * back)
-    return codes, counts
+    """Sequences of lower-case letters; everything else reads as a space."""
+    return sequence_codes(np.where(_LETTER[block.data], block.lowered().data, SPACE), block.offsets, ORDER)
 
 
 class LanguageModels:
@@ -60,14 +47,13 @@ class LanguageModels:
         self.languages = languages
         self.scale, self.limits = 1.0, np.full(len(languages), np.inf)
         models = [self._fit(*c) for c in counts]
-        self.keys, self.logp, self.backoff = [], [], []
+        sequences, contexts = [], []
         for n in range(1, ORDER + 1):
             keys = np.unique(np.concatenate([m[n - 1][0] for m in models]))
-            contexts = np.unique(keys >> 8)
-            logp = np.stack([self._prob(m, keys, n) for m in models], 1)
-            self.keys.append(keys)
-            self.logp.append(np.log(logp).astype(np.float32))
-            self.backoff.append((contexts, np.log(np.stack([self._weight(m, contexts, n) for m in models], 1)).astype(np.float32)))
+            before = np.unique(keys >> 8)
+            sequences.append((keys, np.log(np.stack([self._prob(m, keys, n) for m in models], 1)).astype(np.float32)))
+            contexts.append((before, np.log(np.stack([self._weight(m, before, n) for m in models], 1)).astype(np.float32)))
+        self.tables = BackoffTables(sequences, contexts)
 
     @staticmethod
     def _fit(codes: np.ndarray, counts: np.ndarray) -> list:
@@ -82,50 +68,22 @@ class LanguageModels:
             codes, counts = np.unique(codes & ((1 << 8 * (n - 1)) - 1), return_counts=True)
         return out[::-1]
 
-    @staticmethod
-    def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return at, keys[at] == wanted
-
     def _weight(self, model: list, contexts: np.ndarray, n: int) -> np.ndarray:
-        at, known = self._find(model[n - 1][2], contexts)
+        at, known = find(model[n - 1][2], contexts)
         return np.where(known, model[n - 1][3][at], 1.0)
 
     def _prob(self, model: list, keys: np.ndarray, n: int) -> np.ndarray:
         if n == 0:
             return np.full(len(keys), 1 / 256)
-        at, known = self._find(model[n - 1][0], keys)
+        at, known = find(model[n - 1][0], keys)
         lower = self._prob(model, keys & ((1 << 8 * (n - 1)) - 1), n - 1)
         return np.where(known, model[n - 1][1][at], 0.0) + self._weight(model, keys >> 8, n) * lower
 
-    def _log_probabilities(self, codes: np.ndarray) -> np.ndarray:
-        at, known = self._find(self.keys[-1], codes)
-        out = self.logp[-1].take(at, axis=0)
-        left = np.flatnonzero(~known)
-        out[left] = 0
-        for n in range(ORDER, 0, -1):
-            wanted = codes[left] & ((1 << 8 * n) - 1)
-            if n < ORDER:
-                at, known = self._find(self.keys[n - 1], wanted)
-                out[left[known]] += self.logp[n - 1][at[known]]
-                left, wanted = left[~known], wanted[~known]
-            if not len(left):
-                return out
-            at, known = self._find(self.backoff[n - 1][0], wanted >> 8)
-            out[left[known]] += self.backoff[n - 1][1][at[known]]
-        out[left] -= np.float32(np.log(256))
-        return out
-
     def cross_entropies(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Cross-entropy per character of each text under each model; whether a text has letters."""
         codes, counts = _codes(block)
-        places = np.concatenate([[0], np.cumsum(counts)])[block.offsets]
         letters = np.diff(np.concatenate([[0], np.cumsum(_LETTER[block.data])])[block.offsets]) > 0
-        sums = np.zeros((len(places) - 1, len(self.languages)))
-        filled = np.flatnonzero(np.diff(places))
-        if len(filled):
-            sums[filled] = np.add.reduceat(self._log_probabilities(codes[counts]), places[filled], axis=0, dtype=np.float64)
-        return -sums / np.maximum(np.diff(places), 1)[:, None], letters
+        return -mean_by_text(self.tables.log_probabilities(codes[counts]), counts, block.offsets), letters
 
     def calibrate(self, entropies: np.ndarray, truth: np.ndarray) -> None:
         """Fix the score's scale and each language's limit from rows that no model has seen."""
