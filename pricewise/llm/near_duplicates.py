@@ -7,8 +7,8 @@ share most tokens and so end in the same node.  In a small node all sets are com
 sketch, then on the full sets, and links are joined to components.
 
 Sets are branched once however many documents share them, so groups of equal texts cost one entry.
-Nodes have a fixed size; a node that no token can split any more (its sets have nearly equal
-sketches) is cut into parts that all hold its smallest set.
+Nodes have a fixed size; a large node that tokens hardly split any more (its sets are nearly equal)
+is cut into parts that all hold its smallest set.
 
 Defined results for odd input: a text without words, or null, is alone in its component; repeated
 rows are equal texts; rows without id are in the component of their text but never name it while
@@ -33,8 +33,10 @@ from .textblocks import Block, blocks, complete_groups, gram_hashes, mix, signed
 SHINGLE = 5
 TOKENS = 64
 TREES = 6
-NODE = 256
+NODE = 1024
 LEVELS = 16
+#: A node that keeps more than this share of its parent's sets is not branched further.
+STUCK = 0.95
 #: Estimated similarities up to this far below the threshold are checked on the full sets.  The
 #: estimate's standard deviation is at most 0.0625.
 DOUBT = 0.2
@@ -121,14 +123,22 @@ def branch(sets: DataFrame, threshold: float) -> DataFrame:
     for level in range(LEVELS):
         if large.isEmpty():
             return done
-        children = (large.select("set_key", "tree", "crowded", "sketch", "node", F.explode(_chosen(F.col("node"), threshold)).alias("place"))
+        children = (large.select("set_key", "tree", "crowded", "sketch", "node", F.col("n").alias("parent"),
+                                 F.explode(_chosen(F.col("node"), threshold)).alias("place"))
                     .withColumn("node", F.xxhash64("node", "place", F.get("sketch", F.col("place")))).drop("place"))
         small, large = _split(children)
-        done = done.union(small.select(columns))
+        stuck = F.col("n") > (STUCK if level < LEVELS - 1 else 0) * F.col("parent")
+        done = done.union(small.select(columns)).union(_parts(large.where(stuck)).select(columns))
+        large = large.where(~stuck)
+    return done
+
+
+def _parts(large: DataFrame) -> DataFrame:
+    """Large nodes cut by set into nodes of the right size, each with the smallest set of all."""
     parts = F.ceil(F.col("n") / (NODE - 1)).cast("int")
     part = F.when(F.col("set_key") == F.col("hub"), F.sequence(F.lit(0), parts - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("set_key"), parts).cast("int")))
-    return done.union(large.withColumn("part", F.explode(part)).withColumn("node", F.xxhash64("node", "part")).select(columns))
+    return large.withColumn("part", F.explode(part)).withColumn("node", F.xxhash64("node", "part"))
 
 
 def candidates(nodes: DataFrame, threshold: float) -> DataFrame:
