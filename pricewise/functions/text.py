@@ -44,8 +44,3 @@ def spelling_map(df: DataFrame, col: str, out: str) -> DataFrame:
     """
     return (df.select(col).where(F.col(col).isNotNull()).distinct()
             .select(col, fold_spelling(F.col(col)).alias(out)))
-
-
-def with_folded(df: DataFrame, col: str, out: str) -> DataFrame:
-    """Add the folded spelling of ``col`` as ``out`` (null where ``col`` is null)."""
-    return df.join(spelling_map(df, col, out), on=col, how="left")

@@ -115,13 +115,13 @@ def compare(train: DataFrame, holdout: DataFrame, spec: TableSpec,
 
     ``variants`` maps a name to :func:`fit` keyword arguments (``kind``, ``fill``, ``index``,
     hyperparameters); a plain list of kinds names each variant by its kind.  The training rows
-    are spread and persisted while the models fit, so they are read once.  The holdout is
+    are persisted while the models fit, so they are read once.  The holdout is
     scored in one pass: each model appends its own prediction column, then the columns are
     unpivoted and the squared errors averaged per variant.
     """
     if not isinstance(variants, dict):
         variants = {k: {"kind": k} for k in variants}
-    train = spread(train).persist()
+    train = train.persist()
     try:
         fitted = {name: fit(train, spec, seed=seed, **opts) for name, opts in variants.items()}
     finally:
@@ -143,30 +143,19 @@ def training_rows(df: DataFrame, spec: TableSpec, fill_label: bool = True) -> Da
     return out.where(F.col(spec.label).isNotNull())
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give an input with fewer partitions than cores one partition per core.
-
-    MLlib's passes run one task per input partition, so a small table stored as one file
-    would train on one core.  Large inputs already have more splits than cores and are left
-    as they are (no shuffle).
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        return df  # sessions without RDD access keep their own partitioning
-    return df.repartition(cores) if parts < cores else df
-
-
 def fit(train: DataFrame, spec: TableSpec, kind: str = "tree", fill: str = "zero",
-        index: bool = False, seed: int = 42, **params) -> PipelineModel:
+        index: bool = False, seed: int = 42, partitions: int | None = None, **params) -> PipelineModel:
     """Fit the pipeline of :func:`build_pipeline` on raw training rows.
 
+    MLlib runs one task per input partition, and its samples depend on the partitions.  They are
+    left as they are unless ``partitions`` asks for a number: give one where a small table in a
+    single file should train on several cores, and keep it to get the same model again.
     An empty training table is an error (checked with a one-row probe before fitting).
     """
     if not train.limit(1).collect():
         raise ValueError("cannot fit a model: the training table has no rows")
-    return build_pipeline(spec, kind, fill, index, seed, **params).fit(spread(train))
+    train = train.repartition(partitions) if partitions else train
+    return build_pipeline(spec, kind, fill, index, seed, **params).fit(train)
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -95,12 +95,12 @@ def as_array(df: DataFrame, col: str = FEATURES) -> DataFrame:
     return df.withColumn(col, vector_to_array(F.col(col)))
 
 
-def holdout_flag(seed: int = 42, fraction: float = 0.2, cols: Sequence[str] = ("Id", "loaded_at")) -> Column:
+def holdout_flag(seed: int = 42, fraction: float = 0.2, cols: Sequence[str] = ("Id",)) -> Column:
     """True for rows drawn into the holdout part.
 
-    The draw is a 64-bit hash of the seed and the row's identifying columns, scaled to [0, 1):
-    it is the same however the input is partitioned or ordered, identical rows always fall on
-    the same side, and it runs inside whole-stage codegen with no sampling pass.  (A seeded
+    The draw is a 64-bit hash of the seed and the key, scaled to [0, 1): it is the same however the
+    input is partitioned or ordered, all versions of a key fall on the same side (so no model is
+    tested on a home that it was trained on), and it runs inside whole-stage codegen with no sampling pass.  (A seeded
     ``randomSplit`` changes with partitioning.)
     """
     h = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols])
@@ -109,7 +109,7 @@ def holdout_flag(seed: int = 42, fraction: float = 0.2, cols: Sequence[str] = ("
 
 
 def split(df: DataFrame, seed: int = 42, fraction: float = 0.2,
-          cols: Sequence[str] = ("Id", "loaded_at")) -> tuple[DataFrame, DataFrame]:
+          cols: Sequence[str] = ("Id",)) -> tuple[DataFrame, DataFrame]:
     """(training, holdout): disjoint, together exactly the input rows."""
     flag = holdout_flag(seed, fraction, cols)
     return df.where(~flag), df.where(flag)

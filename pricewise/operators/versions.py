@@ -30,11 +30,13 @@ def content_versions(df: DataFrame, key: str, content: Sequence[str], loaded: st
                      price: str) -> DataFrame:
     """Keys whose rows hold more than one distinct content (nulls compare equal).
 
-    First aggregate by (key, content): exact copies collapse map-side; then by key over the
-    much narrower per-version rows.  Output: key, versions, rows, first_loaded, last_loaded,
-    price_changed (more than one distinct ``price``, null counting as a value).
+    Rows are compared by a digest of their content as JSON that keeps null fields, so only key,
+    digest, price and load time are shuffled.  Exact copies collapse map-side, then the versions of
+    a key.  Output: key, versions, rows, first_loaded, last_loaded, price_changed (more than one
+    distinct ``price``, null counting as a value).
     """
-    per_version = (df.groupBy(key, *content)
+    digest = F.sha2(F.to_json(F.struct(*content), {"ignoreNullFields": "false"}), 256)
+    per_version = (df.select(key, digest.alias("_digest"), price, loaded).groupBy(key, "_digest", price)
                    .agg(F.count(F.lit(1)).alias("_rows"), F.min(loaded).alias("_first"),
                         F.max(loaded).alias("_last"))
                    .select(key, price, "_rows", "_first", "_last"))

@@ -174,10 +174,10 @@ RUN_PREDICTION_SUMMARY_SQL = (
 def latest_run_prediction_per_id(spark: SparkSession, root: str) -> DataFrame:
     """The serving table: per key, the price from the latest run that priced it validly.
 
-    One shuffle: rows are hash-partitioned by key once, and both the per-(key, run) mean and
-    the per-key choice of run reuse that partitioning.
+    Rows are averaged per (key, run) first, and then the run is chosen per key; both steps combine
+    within tasks before the shuffle, so a key with many rows costs no task more than others.
     """
-    valid = _subs(spark, root).where(valid_prediction()).repartition("Id")
+    valid = _subs(spark, root).where(valid_prediction())
     per_run = valid.groupBy("Id", "run_id").agg(F.avg("SalePrice").alias("SalePrice"))
     pick = per_run.groupBy("Id").agg(F.max_by(F.struct("run_id", "SalePrice"), "run_id").alias("_p"))
     return pick.select("Id", "_p.run_id", "_p.SalePrice")
@@ -194,9 +194,7 @@ def prediction_changes_between_runs(spark: SparkSession, root: str) -> DataFrame
     """Listing by listing, the price in the second latest and the latest run, and the change."""
     subs = _subs(spark, root)
     runs = [r[0] for r in subs.select("run_id").distinct().orderBy(F.desc("run_id")).limit(2).collect()]
-    if len(runs) < 2:
-        raise ValueError("need at least two runs to compare")
-    after_run, before_run = runs
+    after_run, before_run = (runs + [None, None])[:2]  # with fewer than two runs nothing has both prices
     pair = subs.where(valid_prediction() & F.col("run_id").isin(before_run, after_run))
     both = (pair.groupBy("Id")
             .agg(F.avg(F.when(F.col("run_id") == before_run, F.col("SalePrice"))).alias("before"),

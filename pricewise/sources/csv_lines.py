@@ -25,9 +25,9 @@ from ..spec import TableSpec
 SOLD_PREFIX = "sold/"
 LISTED_PREFIX = "listed/"
 BOM = "\ufeff"
-# Field separator used while splitting; the ASCII unit separator does not occur in the text.
-_SEP = "\u001f"
-_INT_TEXT = r"^-?[0-9]+$"
+# Field separator used while splitting.  Text is first split on quotes, so no segment holds one.
+_SEP = '"'
+_INT_TEXT = r"\A-?[0-9]+\z"
 
 
 def kind_of(file_name: Column) -> Column:

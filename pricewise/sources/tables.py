@@ -19,6 +19,11 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def stream_source(root: str, name: str) -> str:
+    """Path of a table for a streaming read: a pattern, which serves a single file and a folder alike."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 _SPECS: dict[tuple[str, str], TableSpec] = {}
 
 

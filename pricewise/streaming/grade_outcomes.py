@@ -1,67 +1,45 @@
 """Grades of prediction runs kept current while revealed sale prices stream in.
 
-Outcomes arrive in any order.  A stateful step keeps, per key, the outcome with the greatest
-record time (checkpointed state), so a late or corrected price replaces an earlier one
-whatever the arrival order, and it emits only keys whose truth changed: (key, old truth, new
-truth), null meaning no truth.  Each micro-batch then updates the grades incrementally:
+Outcomes arrive in any order.  A streaming aggregation keeps, per key, the price with the greatest
+record time, so a late or corrected price replaces an earlier one whatever the arrival order.  Each
+micro-batch brings the keys it touched; their earlier truth is in a small table of its own, and the
+grades change by the difference:
 
 - counts (matched, extra, scored rows, truth keys) change by +/-1 per changed key, looked
   up in a per-(run, key) summary of the prediction runs that is written once, partitioned by
   key bucket, so a batch reads only the buckets its changed keys fall in;
 - the squared-error sum changes by the changed keys' valid rows only.
 
-So a batch touches the changed keys and the few runs, never re-joins every prediction with
-every price.  Version ``n`` of the grades is version ``n-1`` plus batch ``n``'s changes and is
-written to ``<out>/batch_id=<n>`` (overwritten if a restart replays the batch), so stops and
-restarts do not change the result.  Counts are exact; the error sum is a running double sum.
+So a batch never joins every prediction with every price.  Batch ``n`` writes the truth to
+``<out>/_truth/<n>`` and the grades to ``<out>/batch_id=<n>``, both from version ``n-1``; a replayed
+batch writes the same again, so stops and restarts do not change the result.  Counts are exact; the
+error sum is a running double sum.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.predicates import is_number, squared_error
-
-# Ship this module's code with the state function, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from ..sources.files import child_folders, exists, remove_made
 
 OUTCOME_SCHEMA = "Id bigint, SalePrice int, recorded_at timestamp"
-CHANGE_SCHEMA = "Id bigint, old_truth double, new_truth double"
-STATE_SCHEMA = "at long, truth double"
+TRUTH_SCHEMA = "Id bigint, truth double"
 GRADE_COLUMNS = ["run_id", "matched", "missing", "extra", "duplicate", "invalid", "null_ids", "rmse"]
+COUNTERS = ["run_id", "matched", "extra", "duplicate", "invalid", "null_ids", "scored", "sse", "n_truth"]
 
 
-def truth_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per key: keep the latest outcome in state; emit (key, old, new) when the truth changed."""
-    (key_id,) = key
-    at, truth = state.get if state.exists else (None, None)
-    old = truth
-    for pdf in batches:
-        times = pdf["at"].to_numpy()
-        i = int(times.argmax())
-        if at is None or times[i] > at:
-            price = pdf["SalePrice"].to_numpy()[i]
-            at, truth = int(times[i]), (None if pd.isna(price) else float(price))
-    state.update((at, truth))
-    if old != truth:
-        yield pd.DataFrame({"Id": [key_id], "old_truth": [old], "new_truth": [truth]})
-
-
-def truth_change_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
-                        max_files_per_trigger: int = 1) -> DataFrame:
-    reader = spark.readStream.schema(OUTCOME_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    outcomes = reader.parquet(source_dir).select("Id", "SalePrice", F.unix_micros("recorded_at").alias("at"))
-    return outcomes.groupBy("Id").applyInPandasWithState(
-        truth_changes, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+def latest_truth_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """(Id, truth) of the keys that each batch touched; a null truth is a withdrawn price.
+
+    A batch takes all files that have arrived, unless ``max_files_per_trigger`` limits it.
+    """
+    reader = spark.readStream.schema(OUTCOME_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return (reader.parquet(source).where(F.col("Id").isNotNull()).groupBy("Id")
+            .agg(F.max_by("SalePrice", "recorded_at").cast("double").alias("truth")))
 
 
 def run_summaries(submissions: DataFrame, key: str = "Id", price: str = "SalePrice",
@@ -109,64 +87,73 @@ def apply_changes(totals: DataFrame, changes: DataFrame, per_key: DataFrame, val
                     (F.col("n_truth") + F.lit(n_truth)).cast("bigint").alias("n_truth")))
 
 
-def grades_of(totals: DataFrame, run: str = "run_id") -> DataFrame:
-    return totals.select(
-        run, "matched", (F.col("n_truth") - F.col("matched")).cast("bigint").alias("missing"), "extra",
-        "duplicate", "invalid", "null_ids",
-        F.when(F.col("scored") > 0, F.sqrt(F.greatest(F.col("sse"), F.lit(0.0)) / F.col("scored"))).alias("rmse"))
+def with_grades(totals: DataFrame) -> DataFrame:
+    """The counters with the grades that follow from them."""
+    return (totals.withColumn("missing", (F.col("n_truth") - F.col("matched")).cast("bigint"))
+            .withColumn("rmse", F.when(F.col("scored") > 0, F.sqrt(F.greatest(F.col("sse"), F.lit(0.0)) / F.col("scored")))))
 
 
 def _bucket(col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def _stored(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(1).collect()
-        return True
-    except Exception:
-        return False
+def _write_summaries(spark: SparkSession, submissions: DataFrame, out_dir: str, buckets: int) -> None:
+    """Write what does not depend on outcomes, the number of buckets last."""
+    def by_bucket(df: DataFrame, path: str) -> None:
+        keyed = df.withColumn("bucket", _bucket("Id", buckets))
+        keyed.repartition(buckets, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
 
+    per_key, valid, start = run_summaries(submissions)
+    by_bucket(per_key, f"{out_dir}/_summary/per_key")
+    by_bucket(valid, f"{out_dir}/_summary/valid")
+    with_grades(start).write.mode("overwrite").parquet(f"{out_dir}/batch_id=-1")
+    spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("overwrite").parquet(f"{out_dir}/_summary/layout")
 
-def start_grading(spark: SparkSession, source_dir: str, submissions: DataFrame, out_dir: str,
-                  checkpoint: str, file_glob: str | None = None, available_now: bool = True,
-                  max_files_per_trigger: int = 1, buckets: int | None = None) -> StreamingQuery:
-    """Start the grading stream.  ``out_dir`` holds one counter version per batch.
 
-    The truth-independent summaries are written once to ``out_dir/_summary``, partitioned by
-    a hash bucket of the key (as many buckets as the session's shuffle partitions, unless
-    given; each bucket one file); each batch reads only the buckets of its changed keys, and a
-    restart reuses them.
+def start_grading(spark: SparkSession, source: str, submissions: DataFrame, out_dir: str,
+                  checkpoint: str, available_now: bool = True,
+                  max_files_per_trigger: int | None = None, buckets: int | None = None) -> StreamingQuery:
+    """Start the grading stream.  ``out_dir`` holds one version of the grades per batch.
+
+    The summaries of the prediction runs are written once to ``out_dir/_summary``, partitioned by a
+    hash bucket of the key.  The first start fixes the number of buckets (the session's shuffle
+    partitions, unless given) and stores it with them; later starts read it back.
     """
     out_dir = out_dir.rstrip("/")
     summary = f"{out_dir}/_summary"
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def by_bucket(df: DataFrame, path: str) -> None:
-        keyed = df.withColumn("bucket", _bucket("Id", buckets))
-        keyed.repartition(buckets, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
-
-    if not _stored(spark, f"{summary}/valid"):
-        per_key, valid, start = run_summaries(submissions)
-        by_bucket(per_key, f"{summary}/per_key")
-        start.write.mode("overwrite").parquet(f"{out_dir}/batch_id=-1")
-        by_bucket(valid, f"{summary}/valid")
-
-    def update(changes: DataFrame, batch_id: int) -> None:
-        written = spark.read.parquet(out_dir)
-        previous = written.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        totals = written.where(F.col("batch_id") == previous).drop("batch_id")
-        changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            touched = [r[0] for r in changes.select(_bucket("Id", buckets)).distinct().collect()]
-            per_key = spark.read.parquet(f"{summary}/per_key").where(F.col("bucket").isin(touched)).drop("bucket")
-            valid = spark.read.parquet(f"{summary}/valid").where(F.col("bucket").isin(touched)).drop("bucket")
-            apply_changes(totals, changes, per_key, valid).write.mode("overwrite").parquet(
-                f"{out_dir}/batch_id={batch_id}")
-        finally:
-            changes.unpersist()
-
-    writer = (truth_change_stream(spark, source_dir, file_glob, max_files_per_trigger).writeStream
+    if not exists(spark, f"{summary}/layout/_SUCCESS"):
+        _write_summaries(spark, submissions, out_dir, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = spark.read.schema("buckets int").parquet(f"{summary}/layout").first()[0]
+    made: list[str] = []
+
+    def part(name: str, schema: str, touched: list[int]) -> DataFrame:
+        stored = spark.read.schema(f"run_id string, Id bigint, {schema}, bucket int").parquet(f"{summary}/{name}")
+        return stored.where(F.col("bucket").isin(touched)).drop("bucket")
+
+    def update(latest: DataFrame, batch_id: int) -> None:
+        previous = max(n for f in child_folders(spark, out_dir) if f.startswith("batch_id=") and (n := int(f[9:])) < batch_id)
+        truth = spark.createDataFrame([], TRUTH_SCHEMA)
+        if previous >= 0:
+            truth = spark.read.schema(TRUTH_SCHEMA).parquet(f"{out_dir}/_truth/{previous}")
+        here = f"{out_dir}/_truth/{batch_id}"
+        now = latest.select("Id", F.col("truth").alias("new_truth"), F.lit(True).alias("touched"))
+        merged = truth.withColumnRenamed("truth", "old_truth").join(now, "Id", "full")
+        (merged.select("Id", F.when(F.col("touched"), F.col("new_truth")).otherwise(F.col("old_truth")).alias("truth"),
+                       "old_truth").write.mode("overwrite").parquet(here))
+        changes = (spark.read.schema(f"{TRUTH_SCHEMA}, old_truth double").parquet(here)
+                   .where(~F.col("truth").eqNullSafe(F.col("old_truth")))
+                   .select("Id", "old_truth", F.col("truth").alias("new_truth")))
+        touched = [r[0] for r in changes.select(_bucket("Id", buckets)).distinct().collect()]
+        totals = spark.read.parquet(f"{out_dir}/batch_id={previous}").select(COUNTERS)
+        changed = apply_changes(totals, changes, part("per_key", "n_rows bigint, n_valid bigint", touched),
+                                part("valid", "SalePrice double", touched))
+        with_grades(changed).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        # A restart replays at most the last batch, which needs the version before it.
+        made.append(here)
+        while len(made) > 2:
+            remove_made(spark, made.pop(0))
+
+    writer = (latest_truth_stream(spark, source, max_files_per_trigger).writeStream
               .outputMode("update").foreachBatch(update).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -174,13 +161,12 @@ def start_grading(spark: SparkSession, source_dir: str, submissions: DataFrame,
 
 def current_grades(spark: SparkSession, out_dir: str) -> DataFrame:
     """The grades after the latest processed batch (before any outcome: no truth yet)."""
-    written = spark.read.parquet(out_dir.rstrip("/"))
-    last = written.agg(F.max("batch_id")).first()[0]
-    return grades_of(written.where(F.col("batch_id") == last).drop("batch_id"))
+    last = max(int(f[9:]) for f in child_folders(spark, out_dir) if f.startswith("batch_id="))
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/batch_id={last}").select(GRADE_COLUMNS)
 
 
-def run_grading(spark: SparkSession, source_dir: str, submissions: DataFrame, out_dir: str,
-                checkpoint: str, file_glob: str | None = None) -> DataFrame:
+def run_grading(spark: SparkSession, source: str, submissions: DataFrame, out_dir: str,
+                checkpoint: str) -> DataFrame:
     """Process every outcome that has arrived, then return the current grades."""
-    start_grading(spark, source_dir, submissions, out_dir, checkpoint, file_glob).awaitTermination()
+    start_grading(spark, source, submissions, out_dir, checkpoint).awaitTermination()
     return current_grades(spark, out_dir)

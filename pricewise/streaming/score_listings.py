@@ -25,13 +25,15 @@ def listing_stream_schema(spec: TableSpec, loaded: str = "loaded_at", source: st
 
 
 def scored_listing_stream(spark: SparkSession, source_dir: str, model_path: str, spec: TableSpec,
-                          file_glob: str | None = None, max_files_per_trigger: int = 1,
+                          max_files_per_trigger: int | None = None,
                           loaded: str = "loaded_at") -> DataFrame:
-    """The streaming DataFrame of (key, load time, price) for every distinct delivery."""
-    reader = (spark.readStream.schema(listing_stream_schema(spec, loaded))
-              .option("maxFilesPerTrigger", max_files_per_trigger))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    """The streaming DataFrame of (key, load time, price) for every distinct delivery.
+
+    A batch takes all files that have arrived, unless ``max_files_per_trigger`` limits it.
+    """
+    reader = spark.readStream.schema(listing_stream_schema(spec, loaded))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = (reader.parquet(source_dir)
             .select(spec.key, loaded, *spec.features)
             .dropDuplicates([spec.key, loaded]))
@@ -40,10 +42,10 @@ def scored_listing_stream(spark: SparkSession, source_dir: str, model_path: str,
 
 
 def start_scoring(spark: SparkSession, source_dir: str, model_path: str, table_path: str,
-                  checkpoint: str, spec: TableSpec, file_glob: str | None = None,
-                  available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+                  checkpoint: str, spec: TableSpec, available_now: bool = True,
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the pricing stream; ``available_now`` processes what has arrived, then stops."""
-    scored = scored_listing_stream(spark, source_dir, model_path, spec, file_glob, max_files_per_trigger)
+    scored = scored_listing_stream(spark, source_dir, model_path, spec, max_files_per_trigger)
     writer = (scored.writeStream.format("parquet").outputMode("append")
               .option("path", table_path).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -32,6 +32,7 @@ def _fields(spark, text):
     ('1,"open,quote', ["1", "open,quote"]),
     ('ab"c,d"e,f', ['abc,de', "f"]),
     ('"NA",x', [None, "x"]),
+    ("1,a\x1fb,2", ["1", "a\x1fb", "2"]),
 ])
 def test_split_fields(spark, text, expected):
     assert _fields(spark, text) == expected
@@ -51,6 +52,7 @@ def test_reject_reasons_in_order(spark):
         ("sold/f.csv", 9, "8,x,-3,100\r"),
         ("sold/f.csv", 10, "abc,x,2,100"),
         ("sold/f.csv", 11, '9,"x,y",007,100'),
+        ("sold/f.csv", 12, "10,x,2,100\r\r"),
         ("listed/g.csv", 1, "Id,a,b"),
         ("listed/g.csv", 2, "10,x,3"),
         ("listed/g.csv", 3, "11,x,3,100"),
@@ -64,6 +66,7 @@ def test_reject_reasons_in_order(spark):
         ("sold/f.csv", 6): "bad_integer",
         ("sold/f.csv", 7): "bad_integer",
         ("sold/f.csv", 10): "bad_integer",
+        ("sold/f.csv", 12): "bad_integer",
         ("listed/g.csv", 3): "field_count",
     }
     sold = csv_lines.ingested_rows(lines, SMALL, "sold").orderBy("line_no").collect()

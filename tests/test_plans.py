@@ -17,9 +17,10 @@ def test_latest_version_is_a_pruned_hash_aggregation(spark, sf01):
     assert "SortAggregate" not in plan and "Window" not in plan
 
 
-def test_serving_table_shuffles_once(spark, sf01):
+def test_serving_table_combines_before_each_shuffle(spark, sf01):
     plan = _plan(grading.latest_run_prediction_per_id(spark, sf01))
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+    assert "REPARTITION" not in plan
+    assert plan.count("partial_avg(SalePrice") and plan.count("partial_max_by(")
     assert "IsNotNull(Id)" in plan and "IsNotNull(SalePrice)" in plan
 
 

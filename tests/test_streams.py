@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from compare import normalized
 from pricewise.operators import models
 from pricewise.operators.evaluate import grade_runs, truth_prices
-from pricewise.sources.tables import catalog_spec
+from pricewise.sources.tables import catalog_spec, stream_source
 from pricewise.streaming import grade_outcomes, score_listings
 
 
@@ -91,9 +91,35 @@ def test_late_and_corrected_prices(spark, scratch):
 
 def test_grading_summaries_are_read_by_bucket(spark, sf01, scratch):
     subs = spark.read.parquet(f"{sf01}/price_submissions.parquet").select("run_id", "Id", "SalePrice")
-    grade_outcomes.run_grading(spark, sf01, subs, f"{scratch}/g", f"{scratch}/c", file_glob="sale_outcomes.parquet")
+    grade_outcomes.run_grading(spark, stream_source(sf01, "sale_outcomes"), subs, f"{scratch}/g", f"{scratch}/c")
     summary = spark.read.parquet(f"{scratch}/g/_summary/per_key")
     part = summary.where(F.col("bucket").isin([1, 5]))
     plan = part._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [bucket" in plan and "IN (1,5)" in plan
     assert part.count() < summary.count()
+
+
+def test_grading_restarts_under_other_settings_and_from_a_folder(spark, sf01, scratch):
+    outcomes = spark.read.parquet(f"{sf01}/sale_outcomes.parquet")
+    subs = spark.read.parquet(f"{sf01}/price_submissions.parquet").select("run_id", "Id", "SalePrice")
+    source, before = stream_source(scratch, "sale_outcomes"), spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions, part in zip(("16", "4"), _chunks(outcomes, 2, 3)):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            part.repartition(3).write.mode("append").parquet(f"{scratch}/sale_outcomes.parquet")
+            final = grade_outcomes.run_grading(spark, source, subs, f"{scratch}/g", f"{scratch}/c")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    batch = grade_runs(subs, truth_prices(outcomes))
+    assert normalized([tuple(r) for r in final.select(*batch.columns).collect()]) == \
+        normalized([tuple(r) for r in batch.collect()])
+
+
+def test_grading_without_a_valid_submission(spark, scratch):
+    # Made-up outcome and prediction.
+    truth = spark.createDataFrame([(1, 100, "2024-01-01")], "Id bigint, SalePrice int, t string").select(
+        "Id", "SalePrice", F.to_timestamp("t").alias("recorded_at"))
+    truth.write.parquet(f"{scratch}/in")
+    subs = spark.createDataFrame([("r", 1, None)], "run_id string, Id bigint, SalePrice double")
+    g = grade_outcomes.run_grading(spark, f"{scratch}/in", subs, f"{scratch}/g", f"{scratch}/c").first()
+    assert tuple(g) == ("r", 0, 1, 0, 0, 1, 0, None)
