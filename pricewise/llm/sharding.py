@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import table
+from .stored import stored
 
 BINS = 1 << 16
 #: Documents have this many bytes of their own in a shard besides the text.
@@ -79,8 +80,10 @@ def number_rows(rows: DataFrame, within: str, by: list[str], name: str = "slot",
     """Number the rows of each ``within`` from 0 without gaps.
 
     Rows are hashed on ``by`` into runs, each numbered by itself; a run starts where the runs
-    before it end.  So no task holds a whole shard.
+    before it end.  So no task holds a whole shard.  The rows are written once and read three
+    times: to count them, to size the runs and to number them.
     """
+    rows = stored(rows, "rows-to-number")
     runs = max(1, -(-rows.count() // run_rows))
     rows = rows.withColumn("__run", F.pmod(F.xxhash64(*by), F.lit(runs)).cast("int"))
     before = Window.partitionBy(within).orderBy("__run").rowsBetween(Window.unboundedPreceding, -1)
