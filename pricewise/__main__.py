@@ -14,7 +14,7 @@ import importlib
 from .housing import housing_spec
 from .session import spark_session
 
-PLAN_MODULES = ("preparation", "profiles", "grading", "ingest", "exports", "modeling", "streams")
+PLAN_MODULES = ("preparation", "profiles", "grading", "ingest", "exports", "modeling", "streams", "validation", "listings")
 
 
 def _job(name: str):

@@ -86,7 +86,7 @@ INGEST_SALE_CSV_SQL = _ingest_sql("sold")
 INGEST_LISTING_CSV_SQL = _ingest_sql("listed")
 
 
-def predict_job(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+def predict_job(spark: SparkSession, root: str, out_root: str | None = None, run_id: str | None = None) -> DataFrame:
     """The pricing flow end to end over uploaded CSV text.
 
     Sale files are scanned permissively (as Spark's CSV reader would read them), the tree is
@@ -99,8 +99,12 @@ def predict_job(spark: SparkSession, root: str, out_root: str | None = None) ->
     lines = table(spark, root, CSV_LINES)
     sold = csv_lines.scanned_rows(lines, spec, "sold")
     listed = csv_lines.scanned_rows(lines, spec, "listed").where(F.col(spec.key).isNotNull())
-    model = models.fit(models.training_rows(sold, spec, fill_label=True), spec, "tree")
+    train = models.training_rows(sold, spec, fill_label=True).persist()  # else each pass parses the text anew
+    try:
+        model = models.fit(train, spec, "tree")
+    finally:
+        train.unpersist()
     last = latest_rows(listed, spec.key, ["file_name", "line_no"], list(spec.features))
     path = write_run(submission_shape(models.score(model, last), spec), out_root or fresh_dir(spark, "predict_job"),
-                     spec.key)
+                     spec.key, run_id)
     return read_predictions(spark, path)

@@ -180,11 +180,12 @@ def approx_price_quantiles_by_neighborhood(spark: SparkSession, root: str,
     ``percentile_approx`` keeps a mergeable quantile summary per group (partial aggregation),
     so the skewed neighborhood is summarized in every task rather than sorted in one; its rank
     error is at most 1/accuracy of the group size.  The spelling fold joins a map of distinct
-    spellings, broadcast by AQE when small.
+    spellings, taken from a scan of that column alone and broadcast by AQE when small.
     """
     cur = (latest_rows(table(spark, root, SOLD), "Id", LOADED_AT, [NEIGHBORHOOD, "SalePrice"])
            .where(F.col("SalePrice").isNotNull()))
-    named = cur.join(spelling_map(cur, NEIGHBORHOOD, "_folded"), on=NEIGHBORHOOD, how="left")
+    spellings = spelling_map(table(spark, root, SOLD), NEIGHBORHOOD, "_folded")
+    named = cur.join(spellings, on=NEIGHBORHOOD, how="left")
     q = F.percentile_approx("SalePrice", [0.25, 0.5, 0.75], accuracy)
     return (named.groupBy(F.col("_folded").alias("neighborhood")).agg(F.count(F.lit(1)).alias("homes"), q.alias("_q"))
             .select("neighborhood", "homes", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("median"),

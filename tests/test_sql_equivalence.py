@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same
 
-PLAN_MODULES = ("preparation", "profiles", "grading", "ingest", "exports", "streams")
+PLAN_MODULES = ("preparation", "profiles", "grading", "ingest", "exports", "streams", "listings")
 # The statement fixes the vector order; on the odd copy the catalog leaves one slot undeclared.
 FIXED_ORDER = {"assemble_features"}
 
