@@ -7,8 +7,8 @@ Damaged members are passed over, and the search goes on behind them.
 
 Archives are reached through ``pyarrow.fs``, so they can lie in any store that it can open.
 
-Defined results for odd input: a null payload is written as an empty one; a null URL leaves its
-header out; repeated rows are separate records; an empty table writes no archive and reads back as
+Defined results for odd input: a null payload is written as an empty one; a null URL or record id
+leaves its header out and is read back as null; repeated rows are separate records; an empty table writes no archive and reads back as
 an empty table.
 """
 
@@ -33,6 +33,8 @@ from .stored import stored
 MAGIC = b"\x1f\x8b\x08"
 ARCHIVE_BYTES = 1 << 30
 RANGE_BYTES = 16 << 20
+#: Ranges are dealt evenly over as many tasks as there are ranges, up to this many.
+MOST_TASKS = 20_000
 CHUNK_BYTES = 1 << 20
 #: Smaller payloads are always stored again rather than referred to.
 REVISIT_BYTES = 1000
@@ -44,12 +46,12 @@ RECORD = pa.schema([
     ("payload", pa.binary())])
 
 
-def _record(record_id: str, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
+def _record(record_id: str | None, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if refers_to else http + payload
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     headers = {
-        "WARC-Type": "revisit" if refers_to else "response", "WARC-Record-ID": f"<{record_id}>", "WARC-Date": date,
+        "WARC-Type": "revisit" if refers_to else "response", "WARC-Record-ID": record_id and f"<{record_id}>", "WARC-Date": date,
         "WARC-Target-URI": url and "".join(url.splitlines()), "WARC-Payload-Digest": f"sha1:{digest}",
         "WARC-Refers-To": refers_to and f"<{refers_to}>", "WARC-Profile": refers_to and REVISIT_PROFILE,
         "Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
@@ -193,22 +195,31 @@ def read_archives(archives: DataFrame, folder: str, columns: list[str] | None =
     kinds = {"string": "string", "int64": "bigint", "binary": "binary"}
     ranges = archives.select("archive", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)),
                                                              F.lit(range_bytes).cast("long"))).alias("start"))
-    return ranges.repartition("archive", "start").mapInArrow(read, ", ".join(f"{f.name} {kinds[str(f.type)]}" for f in wanted))
+    # A fixed number of tasks: the list of ranges is tiny, so Spark would otherwise merge it into one.
+    tasks = min(max(1, ranges.count()), MOST_TASKS)
+    return ranges.repartition(tasks).mapInArrow(read, ", ".join(f"{f.name} {kinds[str(f.type)]}" for f in wanted))
 
 
-def revisits(pages: DataFrame, key: str, payload: str) -> DataFrame:
-    """(key, refers_to) of each page whose payload is also that of a page with a larger key."""
-    digests = pages.where(F.octet_length(payload) >= REVISIT_BYTES).select(key, F.sha1(F.col(payload).cast("binary")).alias("digest"))
-    originals = (digests.groupBy("digest").agg(F.max(key).alias("refers_to"), F.count("*").alias("copies"))
-                 .where("copies > 1").drop("copies"))
-    return digests.join(originals, "digest").where(F.col(key) < F.col("refers_to")).select(key, "refers_to")
+def with_revisits(pages: DataFrame, key: str, payload: str) -> DataFrame:
+    """Add ``refers_to``: the largest key with the same payload, on rows whose own key is smaller.
+
+    Rows without a key refer to none.
+    """
+    digest = F.when(F.octet_length(payload) >= REVISIT_BYTES, F.sha1(F.col(payload).cast("binary")))
+    originals = (pages.select(key, digest.alias("__digest")).where("__digest is not null")
+                 .groupBy("__digest").agg(F.max(key).alias("__largest"), F.min(key).alias("__smallest"))
+                 .where("__smallest < __largest"))
+    older = (pages.select(key, digest.alias("__digest")).join(originals, "__digest").where(F.col(key) < F.col("__largest"))
+             .select(F.col(key).alias("__key"), F.col("__digest").alias("__same"), F.col("__largest").alias("refers_to")).distinct())
+    return (pages.join(older, (F.col(key) == F.col("__key")) & (digest == F.col("__same")), "left")
+            .drop("__key", "__same"))
 
 
 def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive every page, storing equal payloads once, and read the archives back."""
     pages = table(spark, sf_dir, "pages").select("page_id", "url", "html")
     urn = lambda c: F.concat(F.lit("urn:page:"), F.col(c).cast("string"))
-    records = pages.join(revisits(pages, "page_id", "html").dropDuplicates(["page_id"]), "page_id", "left").select(
+    records = with_revisits(pages, "page_id", "html").select(
         urn("page_id").alias("record_id"), "url", F.col("html").cast("binary").alias("payload"), urn("refers_to").alias("refers_to"))
     folder = fresh_dir(spark, "archives")
     read = read_archives(write_archives(records, folder), folder,
