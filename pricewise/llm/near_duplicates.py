@@ -254,9 +254,22 @@ def is_kept() -> Column:
 
 
 def one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """The documents that stand for their components, with all their columns."""
-    gone = near_duplicates(docs, percent).where(~is_kept()).select(F.xxhash64("doc_id").alias("__gone")).distinct()
-    return docs.join(gone, F.xxhash64("doc_id") == F.col("__gone"), "left_anti")
+    """One document of each component, with all its columns.
+
+    Rows are told apart by id and text, so a document that shares its id with a near duplicate stays;
+    of rows that repeat both, one stays.  Documents without words all stay.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("content"))
+    found = stored(near_duplicates(docs.select(row.alias("doc_id"), "text"), percent)
+                   .select(F.xxhash64("doc_id").alias("row"), "n_shingles", is_kept().alias("kept")), "representatives")
+    gone = found.where("not kept").select("row").distinct()
+    repeated = stored(found.where("kept and n_shingles > 0").groupBy("row").agg(F.count("*").alias("n")).where("n > 1").select("row"),
+                      "repeated-rows")
+    if repeated.isEmpty():
+        return docs.join(gone, F.xxhash64(row) == gone["row"], "left_anti")
+    once = docs.join(repeated, F.xxhash64(row) == repeated["row"], "left_semi").dropDuplicates(["doc_id", "text"])
+    out = gone.union(repeated)
+    return docs.join(out, F.xxhash64(row) == out["row"], "left_anti").union(once)
 
 
 def group_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
