@@ -7,8 +7,9 @@ share most tokens and so end in the same node.  In a small node all sets are com
 sketch, then on the full sets, and links are joined to components.
 
 Sets are branched once however many documents share them, so groups of equal texts cost one entry.
-Nodes have a fixed size; a large node that tokens hardly split any more (its sets are nearly equal)
-is cut into parts that all hold its smallest set.
+Nodes have a fixed size.  A large node that tokens do not split (its sets are nearly equal) is first
+cut into parts that all hold its smallest set, which joins most of it; then every two of its sets
+that are still in different components are compared, block by block.
 
 Defined results for odd input: a text without words, or null, is alone in its component; repeated
 rows are equal texts; rows without id are in the component of their text but never name it while
@@ -18,6 +19,8 @@ another member has an id; other columns are not read.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +38,12 @@ TOKENS = 64
 TREES = 6
 NODE = 1024
 LEVELS = 16
-#: A node that keeps more than this share of its parent's sets is not branched further.
-STUCK = 0.95
 #: Estimated similarities up to this far below the threshold are checked on the full sets.  The
 #: estimate's standard deviation is at most 0.0625.
 DOUBT = 0.2
 
+NODE_COLUMNS = ["node", "set_key", "tree", "crowded", "sketch"]
+
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
@@ -90,21 +93,55 @@ def sketch(docs: DataFrame) -> DataFrame:
 
 
 def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of small nodes, and of large ones, with the node's size and smallest set; single rows go."""
-    sizes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min("set_key").alias("hub")).where("n > 1")
+    """Rows of small nodes, and of large ones, with the node's size; single rows go."""
+    sizes = rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
     sized = stored(rows.join(sizes, "node"), "nodes")
     return sized.where(F.col("n") <= NODE), sized.where(F.col("n") > NODE)
 
 
-def _chosen(node: Column, threshold: float) -> Column:
-    """One token place for a node, and now and then a second: 1 / threshold on average."""
-    place = lambda salt: F.pmod(F.xxhash64(node, F.lit(salt)), F.lit(TOKENS)).cast("int")
-    second = F.pmod(F.xxhash64(node, F.lit("second")), F.lit(1000)) < int(1000 * (1 / threshold - 1))
-    return F.when(second, F.array(place("a"), place("b"))).otherwise(F.array(place("a")))
+def _likeness() -> Column:
+    """Mean similarity of any two sets of a group, estimated from the sketches.
+
+    The last bit of a token serves as its random sign.  The square of the mean sign at a place is on
+    average the chance that two sets have the same token there.
+    """
+    signs = [F.avg(1 - 2 * F.get("sketch", F.lit(i)).bitwiseAND(F.lit(1))) for i in range(TOKENS)]
+    return reduce(add, [s * s for s in signs]) / TOKENS
+
 
+def _chosen(node: Column, used: Column, threshold: float) -> Column:
+    """One token place that the node's path has not used, and now and then a second: 1 / threshold on average."""
+    free = F.array_except(F.sequence(F.lit(0), F.lit(TOKENS - 1)), used)
+    draw = lambda salt, n: F.pmod(F.xxhash64(node, F.lit(salt)), n)
+    one = draw("a", F.size(free))
+    other = F.pmod(one + 1 + draw("b", F.size(free) - 1), F.size(free))
+    place = lambda at: F.get(free, at.cast("int"))
+    return F.when(draw("second", F.lit(1000)) < int(1000 * (1 / threshold - 1)), F.array(place(one), place(other))).otherwise(F.array(place(one)))
 
-def branch(sets: DataFrame, threshold: float) -> DataFrame:
-    """Small nodes of all trees: (node, set_key, tree, crowded, sketch).
+
+def _deepen(large: DataFrame, threshold: float) -> tuple[list[DataFrame], list[DataFrame], int]:
+    """Branch large nodes: the small nodes reached, the large ones whose sets are too alike to be
+    split, and the number of levels."""
+    reached, alike = [], []
+    for level in range(LEVELS + 1):
+        if large.isEmpty():
+            return reached, alike, level
+        nodes = large.groupBy("node").agg(_likeness().alias("likeness"), F.min("set_key").alias("hub"))
+        judged = large.join(nodes, "node")
+        stuck = F.col("likeness") >= (threshold if level < LEVELS else 0.0)
+        alike.append(judged.where(stuck).select(*NODE_COLUMNS, "n", "hub"))
+        children = (judged.where(~stuck).select("set_key", "tree", "crowded", "sketch", "node", "used",
+                                                F.explode(_chosen(F.col("node"), F.col("used"), threshold)).alias("place"))
+                    .withColumn("node", F.xxhash64("node", "place", F.get("sketch", F.col("place"))))
+                    .withColumn("used", F.array_append("used", F.col("place"))).drop("place"))
+        small, large = _split(children)
+        reached.append(small.select(NODE_COLUMNS))
+    return reached, alike, LEVELS
+
+
+def branch(sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Small nodes of all trees: (node, set_key, tree, crowded, sketch); and large nodes of sets too
+    alike to be split, with their size and smallest set (n, hub).
 
     ``crowded`` has bit i set if the set's first node in tree i was large.  Where it is not, two sets
     with the same first token were already compared in that tree.
@@ -115,40 +152,52 @@ def branch(sets: DataFrame, threshold: float) -> DataFrame:
     entry = F.struct("tree", "node", "n")
     sized = small.union(large).groupBy("set_key").agg(
         F.collect_list(entry).alias("entries"),
-        F.bit_or(F.when(F.col("n") > NODE, F.expr("shiftleft(1, tree)")).otherwise(0)).alias("crowded"))
+        F.bit_or(F.when(F.col("n") > NODE, F.expr("shiftleft(1L, tree)")).otherwise(F.lit(0).cast("long"))).alias("crowded"))
     rows = stored(sized.join(sets.select("set_key", "sketch"), "set_key")
                   .select("set_key", "sketch", "crowded", F.inline("entries")), "nodes")
-    columns = ["node", "set_key", "tree", "crowded", "sketch"]
-    done, large = rows.where(F.col("n") <= NODE).select(columns), rows.where(F.col("n") > NODE)
-    for level in range(LEVELS):
-        if large.isEmpty():
-            return done
-        children = (large.select("set_key", "tree", "crowded", "sketch", "node", F.col("n").alias("parent"),
-                                 F.explode(_chosen(F.col("node"), threshold)).alias("place"))
-                    .withColumn("node", F.xxhash64("node", "place", F.get("sketch", F.col("place")))).drop("place"))
-        small, large = _split(children)
-        stuck = F.col("n") > (STUCK if level < LEVELS - 1 else 0) * F.col("parent")
-        done = done.union(small.select(columns)).union(_parts(large.where(stuck)).select(columns))
-        large = large.where(~stuck)
-    return done
+    reached, alike, _ = _deepen(rows.where(F.col("n") > NODE).withColumn("used", F.array("tree")), threshold)
+    small = reduce(DataFrame.union, reached, rows.where(F.col("n") <= NODE).select(NODE_COLUMNS))
+    none = rows.where("false").select(*NODE_COLUMNS, "n", F.col("set_key").alias("hub"))
+    return small, stored(reduce(DataFrame.union, alike), "alike") if alike else none
 
 
-def _parts(large: DataFrame) -> DataFrame:
+def _parts(alike: DataFrame) -> DataFrame:
     """Large nodes cut by set into nodes of the right size, each with the smallest set of all."""
     parts = F.ceil(F.col("n") / (NODE - 1)).cast("int")
     part = F.when(F.col("set_key") == F.col("hub"), F.sequence(F.lit(0), parts - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("set_key"), parts).cast("int")))
-    return large.withColumn("part", F.explode(part)).withColumn("node", F.xxhash64("node", "part"))
+    return alike.withColumn("part", F.explode(part)).withColumn("node", F.xxhash64("node", "part")).select(NODE_COLUMNS)
+
+
+def _unjoined(alike: DataFrame, stars: DataFrame) -> DataFrame:
+    """Blocks of the large nodes that links have not made one component, with each set's ``root``.
+
+    Sets outside the node's main component are dealt over rows of blocks, all its sets over columns;
+    so any two sets that are not both in the main component meet in a block of about a node's size.
+    """
+    joined = (alike.join(stars.withColumnRenamed("a", "set_key"), "set_key", "left")
+              .withColumn("root", F.coalesce("b", "set_key")).drop("b"))
+    roots = joined.groupBy("node", "root").agg(F.count("*").alias("held"))
+    apart = roots.groupBy("node").agg(F.max_by("root", F.struct("held", "root")).alias("main"),
+                                      (F.sum("held") - F.max("held")).alias("rest")).where("rest > 0")
+    dealt = lambda salt, n: F.pmod(F.xxhash64("set_key", F.lit(salt)), n).cast("int")
+    down, across = (F.ceil(F.col(c) / (NODE / 2)).cast("int") for c in ("rest", "n"))
+    column = F.transform(F.sequence(F.lit(0), down - 1), lambda i: i * across + dealt("column", across))
+    row = F.transform(F.sequence(F.lit(0), across - 1), lambda j: dealt("row", down) * across + j)
+    block = F.when(F.col("root") == F.col("main"), column).otherwise(F.array_union(column, row))
+    return (joined.join(apart, "node").withColumn("block", F.explode(block))
+            .withColumn("node", F.xxhash64("node", F.lit("block"), "block")).select(*NODE_COLUMNS, "root"))
 
 
 def candidates(nodes: DataFrame, threshold: float) -> DataFrame:
-    """(node, set_key) of the sets whose sketch is like that of another set in the node."""
+    """(node, set_key) of the sets whose sketch is like that of another set in the node, with another
+    ``root``."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         least = (threshold - DOUBT) * TOKENS
         for rows in complete_groups(batches, "node"):
             rows = rows.combine_chunks()
-            node, tree, crowded = (rows.column(c).to_numpy() for c in ("node", "tree", "crowded"))
+            node, tree, crowded, root = (rows.column(c).to_numpy() for c in ("node", "tree", "crowded", "root"))
             tokens = rows.column("sketch").chunk(0).flatten().to_numpy().reshape(len(node), TOKENS)
             edges = np.flatnonzero(np.diff(node, prepend=node[0] + 1, append=node[-1] + 1))
             keep = np.zeros(len(node), bool)
@@ -157,14 +206,14 @@ def candidates(nodes: DataFrame, threshold: float) -> DataFrame:
                 if b - a == 2:
                     equal = group[0] == group[1]
                     open_trees = ~(crowded[a] >> np.arange(tree[a])) & 1
-                    keep[a:b] = equal.sum() >= least and not (equal[: tree[a]] & (open_trees == 1)).any()
+                    keep[a:b] = root[a] != root[a + 1] and equal.sum() >= least and not (equal[: tree[a]] & (open_trees == 1)).any()
                     continue
                 for i in range(a, b):
                     equal = tokens[i] == group
                     alike = equal.sum(axis=1) >= least
                     open_trees = (~(crowded[i] >> np.arange(tree[a])) & 1) == 1
                     alike &= ~(equal[:, : tree[a]] & open_trees).any(axis=1)
-                    alike[i - a] = False
+                    alike &= root[a:b] != root[i]
                     keep[i] = alike.any()
             yield from rows.select(["node", "set_key"]).filter(pa.array(keep)).to_batches()
 
@@ -228,6 +277,14 @@ def links(members: DataFrame, percent: int) -> DataFrame:
     return members.repartition("node").sortWithinPartitions("node").mapInArrow(confirm, "a bigint, b bigint")
 
 
+def _links_within(nodes: DataFrame, docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b): links between sets that share a node and have different roots."""
+    found = stored(candidates(nodes, percent / 100), "candidates")
+    wanted = found.select("set_key").distinct().join(sets.select("set_key", "first_id"), "set_key")
+    full = _full_sets(docs, key_bitmap(wanted.select(F.xxhash64("first_id").alias("id_hash")), "id_hash"))
+    return links(found.join(full, "set_key"), percent)
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) of each row of (doc_id, text).
 
@@ -236,10 +293,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     rows = stored(sketch(docs), "sketches")
     sets = stored(rows.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.any_value("sketch").alias("sketch")), "sets")
-    found = stored(candidates(branch(sets, percent / 100), percent / 100), "candidates")
-    wanted = found.select("set_key").distinct().join(sets.select("set_key", "first_id"), "set_key")
-    full = _full_sets(docs, key_bitmap(wanted.select(F.xxhash64("first_id").alias("id_hash")), "id_hash"))
-    stars = connected(links(found.join(full, "set_key"), percent))
+    small, alike = branch(sets, percent / 100)
+    nodes = small.union(_parts(alike)).withColumn("root", F.col("set_key"))
+    stars = connected(_links_within(nodes, docs, sets, percent))
+    unjoined = stored(_unjoined(alike, stars), "unjoined")
+    if not unjoined.isEmpty():
+        stars = connected(stars.union(_links_within(unjoined, docs, sets, percent)))
     members = (sets.select("set_key", "first_id").join(stars, F.col("set_key") == F.col("a"), "left")
                .select("set_key", "first_id", F.coalesce("b", "set_key").alias("root")))
     names = members.groupBy("root").agg(F.min("first_id").alias("name"))
