@@ -4,7 +4,9 @@ A document is the set of its five-word shingles; documents are linked if the set
 similarity reaches a threshold.  Each set has a sketch of 64 minwise tokens.  In several independent
 trees, sets are branched by one chosen token after another until a node is small: similar sets
 share most tokens and so end in the same node.  In a small node all sets are compared, first by
-sketch, then on the full sets, and links are joined to components.
+sketch, then on the full sets, and links are joined to components.  The deeper a node, the likelier
+a tree has parted two linked sets on the way; so sets in large nodes get more trees, as many as the
+target recall takes at the depth reached.
 
 Sets are branched once however many documents share them, so groups of equal texts cost one entry.
 Nodes have a fixed size.  A large node that tokens do not split (its sets are nearly equal) is first
@@ -20,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from math import ceil, log
 from operator import add
 
 import numpy as np
@@ -35,7 +38,9 @@ from .textblocks import Block, blocks, complete_groups, gram_hashes, mix, signed
 
 SHINGLE = 5
 TOKENS = 64
+#: Trees for every set, and the chance that two sets at the threshold meet in a tree at all.
 TREES = 6
+RECALL = 0.99
 NODE = 1024
 LEVELS = 16
 #: Estimated similarities up to this far below the threshold are checked on the full sets.  The
@@ -127,11 +132,12 @@ def _deepen(large: DataFrame, threshold: float) -> tuple[list[DataFrame], list[D
         if large.isEmpty():
             return reached, alike, level
         nodes = large.groupBy("node").agg(_likeness().alias("likeness"), F.min("set_key").alias("hub"))
-        judged = large.join(nodes, "node")
-        stuck = F.col("likeness") >= (threshold if level < LEVELS else 0.0)
-        alike.append(judged.where(stuck).select(*NODE_COLUMNS, "n", "hub"))
-        children = (judged.where(~stuck).select("set_key", "tree", "crowded", "sketch", "node", "used",
-                                                F.explode(_chosen(F.col("node"), F.col("used"), threshold)).alias("place"))
+        stuck = stored(nodes.where(F.col("likeness") >= (threshold if level < LEVELS else 0.0)).select("node", "hub"), "stuck-nodes")
+        if not stuck.isEmpty():
+            alike.append(large.join(stuck, "node").select(*NODE_COLUMNS, "n", "hub"))
+            large = large.join(stuck, "node", "left_anti")
+        children = (large.select("set_key", "tree", "crowded", "sketch", "node", "used",
+                                 F.explode(_chosen(F.col("node"), F.col("used"), threshold)).alias("place"))
                     .withColumn("node", F.xxhash64("node", "place", F.get("sketch", F.col("place"))))
                     .withColumn("used", F.array_append("used", F.col("place"))).drop("place"))
         small, large = _split(children)
@@ -139,26 +145,56 @@ def _deepen(large: DataFrame, threshold: float) -> tuple[list[DataFrame], list[D
     return reached, alike, LEVELS
 
 
-def branch(sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+def trees_needed(threshold: float, recall: float, depth: int) -> int:
+    """Trees in which two sets at the threshold meet with chance ``recall`` if nodes are small only
+    after ``depth`` levels.
+
+    A level draws one place or two, and the sets stay together at each with chance ``threshold``.
+    """
+    second, together = 1 / threshold - 1, 1.0
+    for _ in range(depth):
+        parted = 1 - threshold * together
+        together = 1 - (1 - second) * parted - second * parted**2
+    return ceil(log(1 - recall) / log(max(1e-9, 1 - threshold * together)))
+
+
+def _first_nodes(sets: DataFrame, trees: range) -> DataFrame:
+    """The columns of ``sets`` with the node that each set starts from in each of the trees."""
+    tokens = F.slice("sketch", trees.start + 1, len(trees))
+    return (sets.select("*", F.posexplode(tokens).alias("tree", "token")).withColumn("tree", F.col("tree") + trees.start)
+            .withColumn("node", F.xxhash64("tree", "token")).drop("token"))
+
+
+def branch(sets: DataFrame, threshold: float, recall: float = RECALL) -> tuple[DataFrame, DataFrame]:
     """Small nodes of all trees: (node, set_key, tree, crowded, sketch); and large nodes of sets too
     alike to be split, with their size and smallest set (n, hub).
 
-    ``crowded`` has bit i set if the set's first node in tree i was large.  Where it is not, two sets
-    with the same first token were already compared in that tree.
+    ``crowded`` has bit i set if the set's first node in tree i was large, or if tree i was added for
+    sets in large nodes.  Where it is not, two sets with the same first token were already compared
+    in that tree.
     """
-    first = sets.select("set_key", F.posexplode(F.slice("sketch", 1, TREES)).alias("tree", "token")).select(
-        "set_key", "tree", F.xxhash64("tree", "token").alias("node"))
-    small, large = _split(first)
+    small, large = _split(_first_nodes(sets, range(TREES)).select("set_key", "tree", "node"))
     entry = F.struct("tree", "node", "n")
     sized = small.union(large).groupBy("set_key").agg(
         F.collect_list(entry).alias("entries"),
         F.bit_or(F.when(F.col("n") > NODE, F.expr("shiftleft(1L, tree)")).otherwise(F.lit(0).cast("long"))).alias("crowded"))
     rows = stored(sized.join(sets.select("set_key", "sketch"), "set_key")
                   .select("set_key", "sketch", "crowded", F.inline("entries")), "nodes")
-    reached, alike, _ = _deepen(rows.where(F.col("n") > NODE).withColumn("used", F.array("tree")), threshold)
-    small = reduce(DataFrame.union, reached, rows.where(F.col("n") <= NODE).select(NODE_COLUMNS))
+    small, large = rows.where(F.col("n") <= NODE), rows.where(F.col("n") > NODE)
+    done, alike, depth, trees = [small.select(NODE_COLUMNS)], [], 0, TREES
+    again = large.groupBy("set_key").agg(F.any_value("sketch").alias("sketch"), F.any_value("crowded").alias("crowded"))
+    again = again.withColumn("crowded", F.col("crowded").bitwiseOR(F.lit(-1 << TREES)))
+    while True:
+        reached, stuck, levels = _deepen(large.withColumn("used", F.array("tree")), threshold)
+        done, alike, depth = done + reached, alike + stuck, max(depth, levels)
+        wanted = min(TOKENS, trees_needed(threshold, recall, depth))
+        if wanted <= trees:
+            break
+        small, large = _split(_first_nodes(again, range(trees, wanted)))
+        done.append(small.select(NODE_COLUMNS))
+        trees = wanted
     none = rows.where("false").select(*NODE_COLUMNS, "n", F.col("set_key").alias("hub"))
-    return small, stored(reduce(DataFrame.union, alike), "alike") if alike else none
+    return reduce(DataFrame.union, done), stored(reduce(DataFrame.union, alike), "alike") if alike else none
 
 
 def _parts(alike: DataFrame) -> DataFrame:
@@ -285,15 +321,16 @@ def _links_within(nodes: DataFrame, docs: DataFrame, sets: DataFrame, percent: i
     return links(found.join(full, "set_key"), percent)
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80, recall: float = RECALL) -> DataFrame:
     """(doc_id, n_shingles, component_id) of each row of (doc_id, text).
 
-    ``component_id`` is the smallest id that links of at least ``percent`` similarity lead to.
+    ``component_id`` is the smallest id that links of at least ``percent`` similarity lead to.  A link
+    right at that similarity is found with a chance of about ``recall``, closer ones more surely.
     """
     rows = stored(sketch(docs), "sketches")
     sets = stored(rows.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.any_value("sketch").alias("sketch")), "sets")
-    small, alike = branch(sets, percent / 100)
+    small, alike = branch(sets, percent / 100, recall)
     nodes = small.union(_parts(alike)).withColumn("root", F.col("set_key"))
     stars = connected(_links_within(nodes, docs, sets, percent))
     unjoined = stored(_unjoined(alike, stars), "unjoined")
