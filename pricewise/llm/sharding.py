@@ -2,7 +2,8 @@
 
 Texts are hashed to a fixed number of ordered bins; equal texts share a bin, and a bin is the unit
 that is never cut.  The smallest capacity for which the ordered bins fit into the wanted number of
-shards is found by binary search with a greedy check, and the bins are cut there.  The Spark
+shards is found by binary search with a greedy check.  Within it the bins are cut as evenly as they
+go, so a bin larger than a fair share fills one shard and the others share the rest.  The Spark
 driver sees one number per bin (at most 65,536), however large the table is.
 
 Defined results for odd input: a null text weighs like an empty one and stays with them; repeated
@@ -11,7 +12,7 @@ rows each get their own slot; with no rows there are no shards to fill; other co
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -58,7 +59,33 @@ def smallest_capacity(sizes: list[int], shards: int) -> tuple[int, list[int]]:
             high = middle
         else:
             low = middle + 1
-    return low, cuts(low)
+    return low, even_cuts(sizes, shards, low)
+
+
+def even_cuts(sizes: list[int], shards: int, capacity: int) -> list[int]:
+    """The index at which each shard after the first begins: none holds more than ``capacity``, none
+    is empty while there are enough ``sizes``, and those without an oversized one are about equal."""
+    before, count = [0, *accumulate(sizes)], len(sizes)
+    fair, oversized = sum(sizes) / shards, -1
+    while oversized != (large := sum(s > fair for s in sizes)) and large < shards:
+        oversized, fair = large, sum(s for s in sizes if s <= fair) / (shards - large)
+    light = [0, *accumulate(s if s <= fair else 0 for s in sizes)]
+    heavy = [0, *accumulate(int(s > fair) for s in sizes)]
+    first = [count]  # where the sizes begin that fit into the last 0, 1, 2, ... shards
+    for _ in range(shards):
+        first.append(bisect_left(before, before[first[-1]] - capacity))
+    found, at = [], 0
+    for left in range(shards - 1, 0, -1):
+        share = (light[-1] - light[at]) / max(1, left + 1 - (heavy[-1] - heavy[at]))
+        end = min(count, bisect_left(before, before[at] + share))
+        if end and before[at] + share - before[end - 1] < before[end] - before[at] - share:
+            end -= 1
+        most = min(bisect_right(before, before[at] + capacity) - 1, count - left)
+        at = max(at + 1, first[left], min(end, most))
+        if at >= count:
+            break
+        found.append(at)
+    return found
 
 
 def shard_of_bin(docs: DataFrame, shards: int, text: str = "text") -> Column:
