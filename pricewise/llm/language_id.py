@@ -24,6 +24,8 @@ from .characters import SPACE, BackoffTables, find, mean_by_text, sequence_codes
 from .textblocks import Block, blocks
 
 ORDER = 4
+#: A letter of any script; the models' own table of letters sees single bytes only.
+LETTER = r"\p{L}"
 UNKNOWN = "und"
 #: Labelled rows used for each language, about.
 SAMPLE_ROWS = 500
@@ -121,7 +123,7 @@ def train(labelled: DataFrame, key: str = "doc_id", sample_rows: int = SAMPLE_RO
     languages = sorted(rows, key=lambda x: x.encode())
     share = F.create_map(*[x for lang in languages for x in (F.lit(lang), F.lit(min(1.0, sample_rows / rows[lang])))])
     draw = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) / 1_000_000
-    sample = labelled.where(draw < share[F.col("lang")])
+    sample = labelled.where(draw < share[F.col("lang")]).where(F.col("text").rlike(LETTER))
     number = F.create_map(*[x for i, lang in enumerate(languages) for x in (F.lit(lang), F.lit(i))])
     sample = sample.select("text", number[F.col("lang")].alias("lang"),
                            (F.pmod(F.xxhash64(F.lit("calibrate"), key), F.lit(5)) == 0).alias("spared"))
@@ -180,7 +182,8 @@ def identify(docs: DataFrame, models: LanguageModels | None, text: str = "text")
             columns = [names.take(pa.array(best % len(names))), pa.array(score), pa.array(rejected)]
         return pa.StructArray.from_arrays(columns, added)
 
-    return rows.withColumn("__judged", judged(F.col(text))).select(*[F.col(f"`{c}`") for c in rows.columns], "__judged.*")
+    lettered = F.when(F.col(text).rlike(LETTER), F.col(text))
+    return rows.withColumn("__judged", judged(lettered)).select(*[F.col(f"`{c}`") for c in rows.columns], "__judged.*")
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
