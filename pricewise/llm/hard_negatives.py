@@ -4,7 +4,8 @@ A hard negative of an anchor is a row of another label that scores nearly as hig
 anchor's own label.  Scores are inner products of integer vectors.  Candidates are dealt into blocks; in a block every
 dimension has a list of rows in order of that component.  An anchor reads each list from the end that its own sign
 favours, scores every row it meets, and stops once no row that it has not met can still matter: the products of the
-anchor with the components reached so far, summed, fall strictly below the last score kept in every window.
+anchor with the components reached so far, summed, fall strictly below the last score kept in every window.  When fewer
+rows are left than the next reading would touch places, they are scored at once.
 
 Each anchor reads every block, so blocks of candidates meet blocks of anchors in tasks of bounded size, and the best of
 each block are merged.  The result is exact.
@@ -16,7 +17,7 @@ label, then vector, counts; an empty table gives an empty result; other columns
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,7 +32,7 @@ from .stored import stored
 BLOCK_ROWS = 4096
 BLOCK_ANCHORS = 2048
 #: Places of every list that are read before the first look at the threshold.
-FIRST_DEPTH = 16
+FIRST_DEPTH = 8
 
 
 def usable(vector: str = "vector") -> Column:
@@ -56,78 +57,57 @@ def matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
 
 @dataclass
 class Block:
-    """Candidates with, for every dimension, their order by that component."""
+    """Candidates and, for every dimension, their order from the greatest component down [0] and from the least up [1]."""
 
     ids: np.ndarray
     labels: np.ndarray
     vectors: np.ndarray
-    ascending: np.ndarray
+    lists: np.ndarray
 
     @classmethod
     def of(cls, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, anchors: np.ndarray) -> Block:
-        # Scores below 2^53 are exact in floating point, which is much faster to multiply.
-        widest = [int(np.abs(x).max(initial=0)) for x in (vectors, anchors)]
-        vectors = vectors.astype(np.float64) if widest[0] * widest[1] * vectors.shape[1] < 1 << 53 else vectors
-        return cls(ids, labels, vectors, np.argsort(vectors, axis=0, kind="stable").T)
+        ascending = np.argsort(vectors, axis=0, kind="stable").T.astype(np.int32)
+        # No partial sum of a score exceeds the product of the lengths, so the smallest exact type can be chosen.
+        longest = np.prod([np.sqrt((x.astype(np.float64) ** 2).sum(axis=1).max(initial=0)) for x in (vectors, anchors)])
+        kind = np.float32 if longest < 1 << 23 else np.float64 if longest < 1 << 52 else np.int64
+        return cls(ids, labels, vectors.astype(kind), np.stack([ascending[:, ::-1], ascending]))
 
     def met(self, anchor: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
         """Rows first met at each depth, their scores, and the highest score that a row not met can have."""
         n, used = len(self.ids), np.flatnonzero(anchor)
         anchor = anchor.astype(self.vectors.dtype)
-        # Every list runs from the anchor's best component to its worst.
-        lists = np.where(anchor[used, None] > 0, self.ascending[used, ::-1], self.ascending[used])
+        from_least = (anchor[used] < 0).astype(int)
         unmet, done, depth = np.ones(n, bool), 0, FIRST_DEPTH
-        while done < n:
-            reached = np.zeros(n, bool)
-            reached[lists[:, done:depth]] = True
-            rows = np.flatnonzero(reached & unmet) if len(used) else np.arange(n)
+        while unmet.any():
+            if (depth - done) * len(used) < np.count_nonzero(unmet) and len(used):
+                reached = np.zeros(n, bool)
+                reached[self.lists[from_least, used, done:depth]] = True
+                rows, done, depth = np.flatnonzero(reached & unmet), depth, 4 * depth
+            else:  # reading on would touch more places than there are rows left
+                rows, done = np.flatnonzero(unmet), n
             unmet[rows] = False
-            done = min(depth, n) if len(used) and unmet.any() else n
-            last = lists[:, done - 1]
-            yield rows, self.vectors[rows] @ anchor, (self.vectors[last, used] @ anchor[used] if done < n else -np.inf)
-            depth *= 4
-
-
-def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Places of the k highest scores, in order; of equal ones the smaller id comes first."""
-    if len(scores) > k:
-        kept = np.flatnonzero(scores >= np.partition(scores, len(scores) - k)[len(scores) - k])
-        return kept[np.lexsort((ids[kept], -scores[kept]))[:k]]
-    return np.lexsort((ids, -scores))
-
-
-class Best:
-    """The k best rows with scores from ``low`` to ``high`` among those that an anchor has met."""
-
-    def __init__(self, k: int, low: float, high: float):
-        self.k, self.low, self.high = k, low, high
-        self.scores, self.ids = np.zeros(0), np.zeros(0, np.int64)
-
-    def add(self, scores: np.ndarray, ids: np.ndarray) -> None:
-        inside = (scores >= self.low) & (scores <= self.high)
-        if len(self.scores) >= self.k:
-            inside &= scores >= self.scores[-1]
-        if inside.any():
-            scores, ids = np.append(self.scores, scores[inside]), np.append(self.ids, ids[inside])
-            top = best(scores, ids, self.k)
-            self.scores, self.ids = scores[top], ids[top]
-
-    def settled(self, threshold: float) -> bool:
-        """Whether rows scoring at most ``threshold`` cannot change it."""
-        return threshold < (self.scores[-1] if len(self.scores) >= self.k else self.low)
-
-
-def search(anchor: np.ndarray, label: int, own: int, same: bool, windows: list[Best], block: Block) -> None:
-    """Read the block's lists until every window is settled; ``same`` asks for rows of the anchor's label, but not itself."""
-    for rows, scores, threshold in block.met(anchor):
-        fit = (block.labels[rows] == label) == same
-        if same:
-            fit &= block.ids[rows] != own
-        scores, ids = scores[fit], block.ids[rows[fit]]
-        for window in windows:
-            window.add(scores, ids)
-        if all(window.settled(threshold) for window in windows):
-            return
+            last = self.lists[from_least, used, done - 1]
+            yield rows, self.vectors.take(rows, axis=0) @ anchor, (float(self.vectors[last, used] @ anchor[used]) if done < n else -np.inf)
+
+
+def search(block: Block, anchor: np.ndarray, fits: Callable[[np.ndarray], np.ndarray], k: int, low: np.ndarray, high: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each window from ``low`` to ``high``, ids and scores of the k best rows in it that fit.
+
+    The lists are read until no row that was not met can enter any window's k best.
+    """
+    scores, ids, least, most = None, None, low.min(), high.max()
+    for rows, found, threshold in block.met(anchor):
+        inside = fits(rows) & (found >= least) & (found <= most)
+        more = found[inside], block.ids[rows[inside]]
+        scores, ids = more if scores is None else (np.append(scores, more[0]), np.append(ids, more[1]))
+        order = np.lexsort((ids, -scores))
+        scores, ids = scores[order], ids[order]
+        first, end = np.searchsorted(-scores, -high), np.searchsorted(-scores, -low, "right")
+        last = [scores[a + k - 1] if a + k <= b else l for a, b, l in zip(first, end, low)]
+        if threshold < min(last):
+            break
+    for a, b in zip(first, end):
+        yield ids[a:min(b, a + k)], scores[a:min(b, a + k)]
 
 
 FOUND = "anchor_id bigint, positive_id bigint, positive_score bigint, id bigint, score bigint"
@@ -147,16 +127,20 @@ def searched(rows: DataFrame, anchors: DataFrame, n_rows: int, n_anchors: int, k
             block = Block.of(left["id"].to_numpy(), left["label"].to_numpy(), matrix(left["vector"], width), wanted)
             for i, own in enumerate(right["anchor_id"].to_pylist()):
                 if windows:
-                    positives = right["positives"][i].as_py()
-                    kept = [Best(k, -(-windows[0] * p["score"] // 100), windows[1] * p["score"] // 100) for p in positives]
+                    # A window of a negative score is empty: its low end lies above its high end.
+                    positives = [p for p in right["positives"][i].as_py() if p["score"] >= 0]
+                    score = np.array([p["score"] for p in positives])
+                    low, high = -(-windows[0] * score // 100), windows[1] * score // 100
+                    fits = lambda rows, label=labels[i]: block.labels[rows] != label
                 else:
-                    positives, kept = [{"id": None, "score": None}], [Best(k, -np.inf, np.inf)]
-                search(wanted[i], labels[i], own, windows is None, kept, block)
-                for positive, window in zip(positives, kept):
-                    n = len(window.ids)
-                    for name, values in (("anchor_id", [own] * n), ("positive_id", [positive["id"]] * n), ("positive_score", [positive["score"]] * n),
-                                         ("id", window.ids.tolist()), ("score", window.scores.astype(np.int64).tolist())):
-                        out[name] += values
+                    positives, low, high = [{"id": None, "score": None}], np.array([-np.inf]), np.array([np.inf])
+                    fits = lambda rows, label=labels[i], own=own: (block.labels[rows] == label) & (block.ids[rows] != own)
+                for positive, (ids, scores) in zip(positives, search(block, wanted[i], fits, k, low, high) if positives else ()):
+                    out["anchor_id"] += [own] * len(ids)
+                    out["positive_id"] += [positive["id"]] * len(ids)
+                    out["positive_score"] += [positive["score"]] * len(ids)
+                    out["id"] += ids.tolist()
+                    out["score"] += scores.astype(np.int64).tolist()
         return pa.table({name: pa.array(values, pa.int64()) for name, values in out.items()})
 
     blocks, anchor_blocks = -(-n_rows // BLOCK_ROWS), -(-n_anchors // BLOCK_ANCHORS)

@@ -46,15 +46,14 @@ def test_equals_a_comparison_with_all_rows(spark, monkeypatch, block):
 def test_reading_stops_before_the_end_where_one_row_stands_out():
     vectors = np.zeros((1000, 2), np.int64)
     vectors[:, 0] = np.arange(1000)
-    block = hard_negatives.Block.of(np.arange(1000), np.zeros(1000), vectors, vectors)
-    met = []
-    windows = [hard_negatives.Best(1, -np.inf, np.inf)]
-    for rows, scores, threshold in block.met(np.array([2, 0])):
-        met += rows.tolist()
-        windows[0].add(scores, rows)
-        if windows[0].settled(threshold):
-            break
-    assert windows[0].ids.tolist() == [999] and len(met) == hard_negatives.FIRST_DEPTH
+    block, met = hard_negatives.Block.of(np.arange(1000), np.zeros(1000), vectors, vectors), []
+
+    def every(rows):
+        met.extend(rows.tolist())
+        return np.ones(len(rows), bool)
+
+    (ids, scores), = hard_negatives.search(block, np.array([2, 0]), every, 1, np.array([-np.inf]), np.array([np.inf]))
+    assert ids.tolist() == [999] and scores.tolist() == [1998] and len(met) == hard_negatives.FIRST_DEPTH
 
 
 def test_scaling_and_unusable_vectors(spark):
