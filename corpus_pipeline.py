@@ -40,8 +40,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with the shard that each belongs to."""
-    return sharding.assign_shards(docs, SHARDS)
+    """Documents with the shard that each belongs to, and their place in the mix.
+
+    The mix was written in order, so a document's place is the number of its file, then that of its row.
+    """
+    file = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    place = F.shiftleft(file, 40) + F.col("_metadata.row_index")
+    return sharding.assign_shards(docs.withColumn("mix_place", place), SHARDS)
 
 
 STAGES = [

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import table
+from .stored import stored
 
 MAX_PASSES = 3
 #: The shuffled order of a source is summed in this many stretches, so that no task holds a source.
@@ -80,15 +81,24 @@ def queue(docs: DataFrame, key: list[str], size: str = "size", source: str = "so
 def mix(docs: DataFrame, key: list[str], text: str = "text", source: str = "source",
         weights: tuple[int, ...] = (1, 2, 3), max_passes: int = MAX_PASSES) -> DataFrame:
     """The mixed corpus: the columns of ``docs``, a row for each time a document is played, in order
-    of finish time."""
-    queued = queue(docs.withColumn("__size", word_count(text)), key, "__size", source, weights, max_passes)
-    return (queued.withColumn("__time", F.explode("finish_times"))
-            .sort("__time", *key).select(*[F.col(f"`{c}`") for c in docs.columns]))
+    of finish time.
+
+    Finish times are worked out on sizes and sources alone.  Texts move twice: to meet their times, and to be sorted.
+    """
+    # Numbered rows must stay the same whenever they are read again, so they are written first.
+    kept = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "mix")
+    keys = [f"key{i}" for i in range(len(key))]
+    sizes = kept.select("row", F.col(f"doc.`{source}`").alias("source"), word_count(f"doc.`{text}`").alias("size"),
+                        *[F.col(f"doc.`{k}`").alias(name) for k, name in zip(key, keys)])
+    times = queue(sizes, [*keys, "size"], weights=weights, max_passes=max_passes).select("row", *keys, F.explode("finish_times").alias("time"))
+    return kept.join(times, "row").sort("time", *keys).select("doc.*")
 
 
 def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document the mix takes, next to its source's target."""
-    docs = table(spark, sf_dir, "documents").select("doc_id", "source", word_count().alias("size"))
-    return queue(docs, ["doc_id", "size"]).select(
-        "doc_id", "size", "source_size", "target",
-        (F.size("finish_times") * F.col("size")).cast("long").alias("taken"), "source")
+    docs = stored(table(spark, sf_dir, "documents").select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", word_count().alias("size")), "sizes")
+    queued = stored(queue(docs, ["doc_id", "size"]), "queue")
+    mixed = stored(queued.select("row", "doc_id", F.explode("finish_times").alias("time")).sort("time", "doc_id"), "mixed")
+    plays = mixed.groupBy("row").agg(F.count("*").alias("plays"))
+    return queued.join(plays, "row", "left").select(
+        "doc_id", "size", "source_size", "target", (F.coalesce("plays", F.lit(0)) * F.col("size")).cast("long").alias("taken"), "source")
