@@ -46,17 +46,18 @@ def _fit_and_price(spark, root, kind="tree", fill="zero", index=False):
     return price_listings(model, listed, spec)
 
 
-def predict_sale_prices(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """The pricing job: fit the regression tree on sold homes, price every listing, write the file.
+def write_prediction_run(spark: SparkSession, root: str, out_root: str, run_id: str | None = None) -> str:
+    """Fit the regression tree on sold homes, price every listing, and return the path of the written run.
 
-    The prediction file (``Id,SalePrice``, one headered CSV sorted by key) goes to a new
-    ``run_id=<UTC run id>`` folder under ``out_root``; the result is that file read back.
+    The prediction file (``Id,SalePrice``, one headered CSV sorted by key) goes to the new folder
+    ``run_id=<run id>`` under ``out_root``; an existing run is refused and left as it is.
     """
-    spec, sold, listed = _inputs(spark, root)
-    model = models.fit(models.training_rows(sold, spec, fill_label=True), spec, "tree")
-    out_root = out_root or fresh_dir(spark, "predictions")
-    path = write_run(price_listings(model, listed, spec), out_root, spec.key)
-    return read_predictions(spark, path)
+    return write_run(_fit_and_price(spark, root), out_root, catalog_spec(spark, root).key, run_id)
+
+
+def predict_sale_prices(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The pricing job: every listing's price by the tree, read back from the written prediction run."""
+    return read_predictions(spark, write_prediction_run(spark, root, out_root or fresh_dir(spark, "predictions")))
 
 
 def fit_decision_tree(spark: SparkSession, root: str) -> DataFrame:

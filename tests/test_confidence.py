@@ -14,7 +14,8 @@ from pricewise.operators.bootstrap import compare_runs
 from pricewise.operators.intervals import learn_bands
 from pricewise.operators.shapley import contributions, product_contributions
 from pricewise.plans import confidence
-from pricewise.plans.modeling import predict_sale_prices
+from pricewise.plans.modeling import predict_sale_prices, write_prediction_run
+from pricewise.sources.sinks import read_predictions
 from pricewise.spec import catalog_frame
 
 FEATURES = ("a", "b", "c", "d")
@@ -128,3 +129,13 @@ def test_runs_are_compared_over_shared_homes(spark, market):
     # r1 and r2 share home 1 (truth 20): errors 1 and 2.  r2 and r3 share none.
     assert tuple(second) == ("r2", "r1", 1, 1.0, 1.0, 1.0)
     assert tuple(third) == ("r3", "r2", 0, None, None, None)
+
+
+def test_a_run_is_found_at_its_path_and_never_overwritten(spark, market, scratch):
+    path = write_prediction_run(spark, market, scratch, "run-1")
+    assert path == f"{scratch}/run_id=run-1"
+    before = sorted(read_predictions(spark, path).collect())
+    assert before == sorted(predict_sale_prices(spark, market).collect())
+    with pytest.raises(Exception, match="exist"):
+        write_prediction_run(spark, market, scratch, "run-1")
+    assert sorted(read_predictions(spark, path).collect()) == before
