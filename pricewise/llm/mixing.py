@@ -86,9 +86,9 @@ def mix(docs: DataFrame, key: list[str], text: str = "text", source: str = "sour
     Finish times are worked out on sizes and sources alone.  Texts move twice: to meet their times, and to be sorted.
     """
     # Numbered rows must stay the same whenever they are read again, so they are written first.
-    kept = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "mix")
+    kept = stored(docs.select(F.monotonically_increasing_id().alias("row"), word_count(f"`{text}`").alias("size"), F.struct("*").alias("doc")), "mix")
     keys = [f"key{i}" for i in range(len(key))]
-    sizes = kept.select("row", F.col(f"doc.`{source}`").alias("source"), word_count(f"doc.`{text}`").alias("size"),
+    sizes = kept.select("row", "size", F.col(f"doc.`{source}`").alias("source"),
                         *[F.col(f"doc.`{k}`").alias(name) for k, name in zip(key, keys)])
     times = queue(sizes, [*keys, "size"], weights=weights, max_passes=max_passes).select("row", *keys, F.explode("finish_times").alias("time"))
     return kept.join(times, "row").sort("time", *keys).select("doc.*")
