@@ -49,6 +49,21 @@ def test_cross_validation_prices_every_row_once(spark, market):
         assert math.isclose(r.sd_rmse, math.sqrt(sum((e - r.mean_rmse) ** 2 for e in r.fold_rmse) / 4))
 
 
+def test_tuning_chooses_by_validation_and_long_fits_hold_short_ones(spark, market, monkeypatch):
+    monkeypatch.setattr(validation, "DEPTHS", (2, 3))
+    monkeypatch.setattr(validation, "MANY_ROUNDS", 12)
+    rows = validation.tune_models(spark, market).collect()
+    assert sorted((r.model, r.depth, r.trees) for r in rows) == sorted(
+        (m, d, t) for d in (2, 3) for m, t in (("decision_tree", 1), ("random_forest", 20), ("boosted_trees", 10), ("boosted_trees", 12)))
+    best, = (r for r in rows if r.chosen)
+    assert best.validation_rmse == min(r.validation_rmse for r in rows)
+    monkeypatch.setattr(validation, "MANY_ROUNDS", 10)
+    short = {r.depth: r for r in validation.tune_models(spark, market).collect() if r.trees == 10}
+    for r in rows:
+        if r.trees == 10:
+            assert math.isclose(short[r.depth].test_rmse, r.test_rmse, rel_tol=1e-6)
+
+
 def test_importances_are_shares_and_follow_the_price(spark, market):
     rows = validation.feature_importances(spark, market).collect()
     assert len(rows) == 3 * len(SPEC.features)
