@@ -138,10 +138,6 @@ def signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
-def binary_column(values: list[bytes | memoryview | np.ndarray]) -> pa.Array:
-    return pa.array([bytes(v) for v in values], pa.binary())
-
-
 def complete_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Tables of whole groups from batches sorted by ``key``; at most one group is held over."""
     held: list[pa.RecordBatch] = []
