@@ -29,6 +29,10 @@ TREE_PARAMS = dict(maxDepth=5, maxBins=32, minInstancesPerNode=1, minInfoGain=0.
 
 MODEL_KINDS = ("tree", "forest", "boosted", "linear")
 
+# Tasks of a fit: small tables are spread over up to SMALL_TASKS tasks of at least LEAST_ROWS rows,
+# large ones over tasks of about TASK_ROWS rows.
+SMALL_TASKS, LEAST_ROWS, TASK_ROWS = 64, 10_000, 500_000
+
 
 def estimator(kind: str, label: str, features: str = FEATURES, seed: int = 42, **params):
     """A regressor with the pricing job's defaults.
@@ -115,15 +119,15 @@ def compare(train: DataFrame, holdout: DataFrame, spec: TableSpec,
 
     ``variants`` maps a name to :func:`fit` keyword arguments (``kind``, ``fill``, ``index``,
     hyperparameters); a plain list of kinds names each variant by its kind.  The training rows
-    are persisted while the models fit, so they are read once.  The holdout is
+    are dealt over tasks once and persisted while the models fit.  The holdout is
     scored in one pass: each model appends its own prediction column, then the columns are
     unpivoted and the squared errors averaged per variant.
     """
     if not isinstance(variants, dict):
         variants = {k: {"kind": k} for k in variants}
-    train = train.persist()
+    train = dealt(train).persist()
     try:
-        fitted = {name: fit(train, spec, seed=seed, **opts) for name, opts in variants.items()}
+        fitted = {name: build_pipeline(spec, seed=seed, **opts).fit(train) for name, opts in variants.items()}
     finally:
         train.unpersist()
     scored = holdout.select(spec.label, *spec.features)
@@ -143,19 +147,26 @@ def training_rows(df: DataFrame, spec: TableSpec, fill_label: bool = True) -> Da
     return out.where(F.col(spec.label).isNotNull())
 
 
-def fit(train: DataFrame, spec: TableSpec, kind: str = "tree", fill: str = "zero",
-        index: bool = False, seed: int = 42, partitions: int | None = None, **params) -> PipelineModel:
-    """Fit the pipeline of :func:`build_pipeline` on raw training rows.
+def dealt(train: DataFrame) -> DataFrame:
+    """Training rows spread over tasks by their content, in an order that follows from it too.
 
-    MLlib runs one task per input partition, and its samples depend on the partitions.  They are
-    left as they are unless ``partitions`` asks for a number: give one where a small table in a
-    single file should train on several cores, and keep it to get the same model again.
-    An empty training table is an error (checked with a one-row probe before fitting).
+    MLlib runs one task per partition and draws its samples partition by partition.  Dealt rows train
+    on many cores even where the table is a single file, and give the same model on any number of
+    cores and however the table's files are laid out.  An empty table is an error.
     """
-    if not train.limit(1).collect():
+    rows = train.count()
+    if not rows:
         raise ValueError("cannot fit a model: the training table has no rows")
-    train = train.repartition(partitions) if partitions else train
-    return build_pipeline(spec, kind, fill, index, seed, **params).fit(train)
+    tasks = max(min(SMALL_TASKS, 1 + rows // LEAST_ROWS), rows // TASK_ROWS)
+    columns = [F.col(_q(c)) for c in train.columns]
+    content = F.xxhash64(*columns, *[c.isNull() for c in columns])
+    return train.repartition(tasks, content).sortWithinPartitions(content)
+
+
+def fit(train: DataFrame, spec: TableSpec, kind: str = "tree", fill: str = "zero",
+        index: bool = False, seed: int = 42, **params) -> PipelineModel:
+    """Fit the pipeline of :func:`build_pipeline` on raw training rows, dealt over tasks by :func:`dealt`."""
+    return build_pipeline(spec, kind, fill, index, seed, **params).fit(dealt(train))
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
