@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pricewise.llm import mixing
+from pricewise.session import work_root
+from pricewise.sources.files import child_folders
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +27,11 @@ def corpus(spark, prose, tmp_path_factory):
 
 
 def test_pipeline_drops_what_it_should_and_keeps_the_mixed_order(spark, corpus):
+    folders = lambda: {(purpose, name) for purpose in child_folders(spark, work_root(spark)) for name in child_folders(spark, f"{work_root(spark)}/{purpose}")}
+    before = folders()
     rows = sorted(corpus_pipeline.run(spark, corpus).collect(), key=lambda r: r.mix_place)
+    left, = folders() - before  # of all that the run stored, only the corpus stays
+    assert left[0] == "corpus"
     ids = {r.doc_id for r in rows}
     assert not ids & {400, 401, 402, 403} and len({r.mix_place for r in rows}) == len(rows)
     assert len(ids) >= 290 and {r.shard for r in rows} == set(range(corpus_pipeline.SHARDS))
