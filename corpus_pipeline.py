@@ -2,7 +2,8 @@
 
 Each stage takes (session, documents, data folder) and returns the documents that go on, with the
 columns they came with; the last adds the shard of each.  ``run`` writes every stage's result to the
-cluster's shared folder and gives the next stage the written table.
+cluster's shared folder and gives the next stage the written table.  What a stage stored on its way,
+and the table it read, are deleted once its result is written, so a run leaves only the corpus behind.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.llm import decontaminate, language_id, mixing, near_duplicates, sharding
-from pricewise.llm.stored import stored
+from pricewise.llm.stored import stored, stored_paths
+from pricewise.sources.files import remove_made
 from pricewise.sources.tables import table
 
 SHARDS = 24
@@ -60,7 +62,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sharded training corpus made from the folder's documents."""
-    docs = table(spark, sf_dir, "documents")
+    docs, last = table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), "corpus")
+        with stored_paths() as made:
+            docs = stored(stage(spark, docs, sf_dir), "corpus")
+        for path in last + made[:-1]:
+            remove_made(spark, path)
+        last = made[-1:]
     return docs
