@@ -1,11 +1,11 @@
 """Quality classifier: perplexity under a modified Kneser-Ney model of trusted text.
 
-The model predicts each character (UTF-8 byte) from the four before it.  Its counts come from a
-bounded sample of trusted documents; discounts, context totals and interpolated probabilities are
+The model predicts each character (UTF-8 byte) from the four before it.  Its counts come from
+one half of all trusted documents, drawn by id; discounts, context totals and interpolated probabilities are
 count tables joined by Spark, sharded by sequence.  All documents are then scored.  A document is
 kept if its perplexity lies in the range of trusted documents of its language.  Texts that the model was
 fitted on look better to it than equally good new ones, so they set the lower limit, which their copies
-must pass, and trusted texts that it has not seen set the upper one.
+must pass, and the other half of the trusted documents, which it has not seen, sets the upper one.
 
 Defined results for odd input: a text without characters, or null, has no perplexity and is not
 kept; documents without a language share one range, and a language without trusted documents to set a limit uses
@@ -27,8 +27,6 @@ from .stored import stored
 from .textblocks import WHITESPACE, Block, blocks
 
 ORDER = 5
-#: Trusted documents that the model is fitted on, about; never more than half of them.
-SAMPLE_ROWS = 5000
 #: The range kept: between these quantiles of trusted documents of a language.
 QUANTILES = (0.02, 0.98)
 
@@ -119,14 +117,14 @@ def _limits() -> Column:
     return F.struct((least - below).alias("least"), (most + above).alias("most"))
 
 
-def classify(docs: DataFrame, trusted: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def classify(docs: DataFrame, trusted: DataFrame, sample_rows: int | None = None) -> DataFrame:
     """(doc_id, lang, perplexity, least, most, kept) of each row of (doc_id, text, lang).
 
-    ``trusted`` has the ``doc_id`` of documents known to be good.  Some are drawn to fit the model; the others
-    show how it sees new texts.
+    ``trusted`` has the ``doc_id`` of documents known to be good.  Half of them are drawn to fit the model; the others
+    show how it sees new texts.  With ``sample_rows`` the model is fitted on about so many only, if that is less than half.
     """
     trusted = trusted.select("doc_id").distinct()
-    share = min(0.5, sample_rows / max(1, trusted.count()))
+    share = 0.5 if sample_rows is None else min(0.5, sample_rows / max(1, trusted.count()))
     drawn = F.pmod(F.xxhash64(F.lit("trusted"), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
     model = fit(docs.join(F.broadcast(trusted.where(drawn)), "doc_id", "left_semi"))
     if model is None:
