@@ -28,7 +28,7 @@ def price_intervals(spark: SparkSession, root: str, share: float = 0.9, seed: in
     """
     spec, sold, listed = _inputs(spark, root)
     fold = F.pmod(F.xxhash64(F.lit(seed), spec.key), F.lit(FOLDS))
-    priced = latest_rows(sold, spec.key, LOADED_AT, [spec.label, *spec.features]).where(F.col(spec.label).isNotNull())
+    priced = latest_rows(sold, spec.key, LOADED_AT, [spec.label, *spec.features], wide=True).where(F.col(spec.label).isNotNull())
     with _assembled(sold, spec) as rows, _assembled(priced, spec) as current:
         unseen = []
         for i in range(FOLDS):

@@ -26,7 +26,7 @@ def feature_drift(spark: SparkSession, root: str) -> DataFrame:
     spec = catalog_spec(spark, root)
 
     def values(name: str, sold: int) -> DataFrame:
-        rows = latest_rows(table(spark, root, name), spec.key, LOADED_AT, list(spec.features))
+        rows = latest_rows(table(spark, root, name), spec.key, LOADED_AT, list(spec.features), wide=True)
         pairs = F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("bigint").alias("value")) for f in spec.features]))
         return rows.select(pairs).groupBy("feature", "value").agg(
             (F.count(F.lit(1)) * sold).alias("sold"), (F.count(F.lit(1)) * (1 - sold)).alias("listed"))

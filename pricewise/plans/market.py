@@ -24,7 +24,7 @@ def house_price_index(spark: SparkSession, root: str) -> DataFrame:
     """
     spec = catalog_spec(spark, root)
     features = [f for f in spec.features if f not in MONTH]
-    rows = latest_rows(table(spark, root, SOLD), spec.key, LOADED_AT, [spec.label, *MONTH, *features])
+    rows = latest_rows(table(spark, root, SOLD), spec.key, LOADED_AT, [spec.label, *MONTH, *features], wide=True)
     rows = rows.where(F.col(spec.label) > 0).where("YrSold IS NOT NULL AND MoSold IS NOT NULL")
     months = {(r.YrSold, r.MoSold): matrix(r[SUMS]) for r in moments(rows, [*map(F.col, features), F.log(spec.label)], MONTH).collect()}
     out = []

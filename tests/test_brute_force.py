@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import normalized
 from pricewise.operators.evaluate import grade_runs, truth_prices
+from pricewise.operators import versions
 from pricewise.operators.versions import latest_rows
 
 
@@ -82,3 +83,15 @@ def test_latest_rows_matches_python(spark):
         if k not in want or t > want[k][0]:
             want[k] = (t, (v, s))
     assert got == {k: vs for k, (_, vs) in want.items()}
+
+
+def test_latest_rows_of_a_wide_table_are_found_by_small_tasks(spark, monkeypatch, capsys):
+    """Made-up rows in one partition; key 0 has half of them, and every version comes twice."""
+    monkeypatch.setattr(versions, "TASK_ROWS", 100)
+    half = spark.range(0, 500, 1, 1).selectExpr("IF(id % 2 = 0, 0, id) AS k", "id AS t", "IF(id % 3 = 0, NULL, id * 10) AS v")
+    rows = half.union(half).coalesce(1)
+    found = latest_rows(rows, "k", "t", ["v"], wide=True)
+    expected = {0: None, **{i: i * 10 if i % 3 else None for i in range(1, 500, 2)}}
+    assert {r.k: r.v for r in found.collect()} == expected and found.count() == len(expected)
+    found.explain()
+    assert "hashpartitioning(k" in (plan := capsys.readouterr().out) and ", 10), REPARTITION_BY_NUM" in plan
