@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..functions.predicates import squared_error, valid_prediction
@@ -24,21 +23,32 @@ def price_intervals(spark: SparkSession, root: str, share: float = 0.9, seed: in
     """Every listing's price with a range (low, high) that holds its true price nine times out of ten.
 
     The tree is fitted once for each fifth of the homes, on all others, and prices that fifth's current records.  The
-    errors found there give the range around the price of the pricing job's own tree.
+    errors found there give the range around the price of the pricing job's own tree.  All trees are fitted on the same kept
+    rows; of the current records only price and error are kept.
     """
     spec, sold, listed = _inputs(spark, root)
     fold = F.pmod(F.xxhash64(F.lit(seed), spec.key), F.lit(FOLDS))
-    priced = latest_rows(sold, spec.key, LOADED_AT, [spec.label, *spec.features], wide=True).where(F.col(spec.label).isNotNull())
-    with _assembled(sold, spec) as rows, _assembled(priced, spec) as current:
-        unseen = []
+    with _assembled(sold, spec) as rows:
+        tree, fitted = models.estimator("tree", spec.label), {}
         for i in range(FOLDS):
-            others, own = rows.where(fold != i), current.where(fold == i)
+            others = rows.where(fold != i)
             if not others.isEmpty():
-                unseen.append(models.estimator("tree", spec.label).fit(others).transform(own).select(models.PREDICTION, spec.label))
-        if not unseen:
+                fitted[i] = tree.fit(others)
+        if not fitted:
             raise ValueError("cannot learn price ranges: all rows belong to homes of one fold")
-        bands = learn_bands(reduce(DataFrame.union, unseen), models.PREDICTION, spec.label, share)
-    prices = price_listings(models.fit(models.training_rows(sold, spec), spec, "tree"), listed, spec)
+        stages, _ = models.preparation_stages(spec.features)
+        pricing = PipelineModel([*stages, tree.fit(rows)])
+    current = latest_rows(sold, spec.key, LOADED_AT, [spec.label, *spec.features], wide=True).where(F.col(spec.label).isNotNull())
+    unseen = PipelineModel(stages).transform(current).select(spec.label, models.FEATURES, fold.alias("fold"))
+    for i, model in fitted.items():
+        unseen = model.setPredictionCol(f"by_{i}").transform(unseen)
+    own = F.coalesce(*[F.when(F.col("fold") == i, F.col(f"by_{i}")) for i in fitted])
+    unseen = unseen.select(own.alias(models.PREDICTION), spec.label).where(F.col("fold").isin(*fitted)).persist()
+    try:
+        bands = learn_bands(unseen, models.PREDICTION, spec.label, share)
+    finally:
+        unseen.unpersist()
+    prices = price_listings(pricing, listed, spec)
     low, high = bands.range(F.col(spec.label))
     return prices.select(spec.key, spec.label, low.alias("low"), high.alias("high"))
 

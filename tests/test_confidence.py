@@ -124,6 +124,13 @@ def test_ranges_and_explanations_fit_the_prices_of_the_pricing_job(spark, market
         assert sum(r.contribution for r in mine) + mine[0].base_price == pytest.approx(price) and mine[0].SalePrice == price
 
 
+def test_all_trees_of_the_ranges_are_fitted_on_rows_that_are_dealt_once(spark, market, monkeypatch):
+    deal, dealt = models.dealt, []
+    monkeypatch.setattr(models, "dealt", lambda rows: dealt.append(rows.columns) or deal(rows))
+    assert confidence.price_intervals(spark, market).count() == 60
+    assert len(dealt) == 1
+
+
 def test_runs_are_compared_over_shared_homes(spark, market):
     second, third = sorted(confidence.run_difference_confidence(spark, market).collect())
     # r1 and r2 share home 1 (truth 20): errors 1 and 2.  r2 and r3 share none.
